@@ -203,3 +203,13 @@ def training_load_audit_job(spark: SparkSession, root: str, as_of: dt.date = SNA
 def tsb_jumps_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
     return tsb_jumps(training_load_daily_job(spark, root, as_of))
 
+
+
+def activity_records_job(spark: SparkSession, root: str) -> DataFrame:
+    from ..sources.activity import activity_records
+    return activity_records(Landed(spark, root).activity_docs)
+
+
+def run_features_job(spark: SparkSession, root: str) -> DataFrame:
+    from ..sources.activity import run_features
+    return run_features(Landed(spark, root).activity_docs)

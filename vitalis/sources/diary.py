@@ -65,7 +65,7 @@ def _meal_calories(position: int) -> Column:
     return _sum_entries(meal.getField("entries"), "calories")
 
 
-def shape_nutrition(latest_days: DataFrame) -> DataFrame:
+def shape_nutrition(latest_days: DataFrame, extra=()) -> DataFrame:
     """Daily totals computed inside each diary row with higher-order functions (no shuffle)."""
     all_entries = F.flatten(F.transform(F.coalesce(F.col("meals"), F.array()), lambda m: F.coalesce(m.getField("entries"), F.array())))
     first_exercise = F.try_element_at(F.col("exercises"), F.lit(1)).getField("entries")
@@ -92,6 +92,7 @@ def shape_nutrition(latest_days: DataFrame) -> DataFrame:
         _meal_calories(2).alias("calories_consumed_lunch"),
         _meal_calories(3).alias("calories_consumed_dinner"),
         _meal_calories(4).alias("calories_consumed_snacks"),
+        *extra,
     )
 
 

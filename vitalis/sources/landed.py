@@ -51,3 +51,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "p
         writer = writer.option("header", True)
     writer.save(path)
     return path
+
+
+def publish(df: DataFrame, folder: str) -> DataFrame:
+    """Write a refreshed table to a new location under ``folder`` and read it back.
+
+    The stored table is never overwritten in place, so a failed run leaves it
+    intact and readers switch to the new copy only once it is complete.
+    """
+    import uuid
+
+    path = os.path.join(folder, uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

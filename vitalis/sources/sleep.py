@@ -24,8 +24,8 @@ def latest_sleep_docs(docs: DataFrame) -> DataFrame:
     return latest_by(docs.select(*[f.name for f in docs.schema.fields]), ["id"], ["landed_at"])
 
 
-def shape_sleep(docs: DataFrame) -> DataFrame:
-    """Local start and end, sleep date, scores and stage hours of each document row."""
+def shape_sleep(docs: DataFrame, extra=()) -> DataFrame:
+    """Local start and end, sleep date, scores and stage hours of each document row (plus ``extra`` columns)."""
     stage = "score.stage_summary."
     local_start = localize(F.col("start"), F.col("timezone_offset"))
     return docs.select(
@@ -44,6 +44,7 @@ def shape_sleep(docs: DataFrame) -> DataFrame:
         (F.col(stage + "total_light_sleep_time_milli") / MS_PER_HOUR).alias("sleep_light"),
         (F.col(stage + "total_slow_wave_sleep_time_milli") / MS_PER_HOUR).alias("sleep_deep"),
         (F.col(stage + "total_rem_sleep_time_milli") / MS_PER_HOUR).alias("sleep_rem"),
+        *extra,
     )
 
 
