@@ -33,7 +33,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            path = None
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return path
