@@ -1,16 +1,32 @@
-"""Display text of numbers: half-even on the double, then fixed decimals."""
+"""Display text of numbers, rounded half-even on the exact double value.
+
+Fixed-point text is produced by Python's float formatting inside an
+Arrow-batched pandas UDF: it rounds the exact binary value half to even
+(``0.05`` to one decimal is ``0.1``, ``12.25`` is ``12.2``), which neither a
+scaled ``rint`` nor Java's formatter reproduces in every case.  It only
+formats short labels, a handful per person.
+"""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
+
+from .numeric import col_of
+
 
-from .numeric import col_of, round_half_even
+@pandas_udf(StringType())
+def _format_fixed(values: pd.Series, decimals: pd.Series) -> pd.Series:
+    out = [None if pd.isna(v) else f"{float(v):.{int(d)}f}" for v, d in zip(values, decimals)]
+    return pd.Series(out, dtype=object)
 
 
 def fixed(c, decimals: int) -> Column:
-    """Fixed-point text of a double rounded half-even to ``decimals`` places."""
-    return F.format_string(f"%.{decimals}f", round_half_even(col_of(c), decimals))
+    """Fixed-point text with ``decimals`` places; NULL stays NULL."""
+    return _format_fixed(col_of(c).cast("double"), F.lit(decimals))
 
 
 def signed_fixed(c, decimals: int) -> Column:
