@@ -38,3 +38,20 @@ def signed_fixed(c, decimals: int) -> Column:
 def or_nan(text: Column, value) -> Column:
     """``nan`` where the value is NULL."""
     return F.when(col_of(value).isNull(), F.lit("nan")).otherwise(text)
+
+
+@pandas_udf(StringType())
+def _format_formula(intercept: pd.Series, coef: pd.Series, features: pd.Series) -> pd.Series:
+    out = []
+    for a, cs, fs in zip(intercept, coef, features):
+        if pd.isna(a):
+            out.append(None)
+            continue
+        terms = "".join(f" + ({float(c):.4f} × {f})" for c, f in zip(cs, fs))
+        out.append(f"TSS = {float(a):.2f}{terms}")
+    return pd.Series(out, dtype=object)
+
+
+def linear_formula(intercept, coef, features) -> Column:
+    """``TSS = a + (c × feature) ...`` with the intercept to 2 decimals and coefficients to 4."""
+    return _format_formula(col_of(intercept).cast("double"), col_of(coef), col_of(features))

@@ -26,14 +26,19 @@ def _guarded(c: Column, pattern: str, value: Column) -> Column:
     return F.when(c.rlike(pattern), value)
 
 
+def _at(c: Column, pos: int, length: int) -> Column:
+    return c.substr(pos, length).try_cast("int")
+
+
 def parse_day_first(c) -> Column:
-    """``dd-MM-yyyy HH:mm`` or ``dd/MM/yyyy HH:mm`` to local time; anything else is NULL."""
+    """``dd-MM-yyyy HH:mm`` or ``dd/MM/yyyy HH:mm`` to local time; anything else is NULL.
+
+    One pattern check guards fixed-position fields, which keeps the parse of
+    the largest table cheap.
+    """
     c = col_of(c)
-    p = _DAY_FIRST
-    ts = F.try_make_timestamp_ntz(
-        _part(c, p, 4), _part(c, p, 3), _part(c, p, 1), _part(c, p, 5), _part(c, p, 6), F.lit(0)
-    )
-    return _guarded(c, p, ts)
+    ts = F.try_make_timestamp_ntz(_at(c, 7, 4), _at(c, 4, 2), _at(c, 1, 2), _at(c, 12, 2), _at(c, 15, 2), F.lit(0))
+    return _guarded(c, _DAY_FIRST, ts)
 
 
 def parse_us_datetime(c) -> Column:
@@ -60,11 +65,8 @@ def parse_iso_date(c) -> Column:
 def utc_wall_seconds(c) -> Column:
     """UTC wall clock of an ISO instant string (``...Z``), truncated to the second."""
     c = col_of(c)
-    p = _ISO_INSTANT
-    ts = F.try_make_timestamp_ntz(
-        _part(c, p, 1), _part(c, p, 2), _part(c, p, 3), _part(c, p, 4), _part(c, p, 5), _part(c, p, 6)
-    )
-    return _guarded(c, p, ts)
+    ts = F.try_make_timestamp_ntz(_at(c, 1, 4), _at(c, 6, 2), _at(c, 9, 2), _at(c, 12, 2), _at(c, 15, 2), _at(c, 18, 2))
+    return _guarded(c, _ISO_INSTANT, ts)
 
 
 def offset_minutes(c) -> Column:

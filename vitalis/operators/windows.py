@@ -45,20 +45,18 @@ def forward_max(
     if bucket_minutes < horizon_minutes or 1440 % bucket_minutes:
         raise ValueError("bucket_minutes must divide a day and be at least the horizon")
     bucket_s = bucket_minutes * 60
-    tagged = readings.withColumn("_b", _bucket(F.col(time), bucket_s))
-    offset_s = (F.hour(F.col(time)) * 3600 + F.minute(F.col(time)) * 60 + F.second(F.col(time))) % bucket_s
-    copies = (
-        tagged.filter(offset_s <= horizon_minutes * 60)
-        .select(*keys, F.col(time), F.col(value), (F.col("_b") - 1).alias("_b"), F.lit(False).alias("_own"))
-    )
-    own_cols = [c for c in readings.columns]
-    owned = tagged.withColumn("_own", F.lit(True))
-    both = owned.unionByName(copies, allowMissingColumns=True)
+    t = F.col(time)
+    b = _bucket(t, bucket_s)
+    offset_s = (F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)) % bucket_s
+    # Own bucket first; rows near a bucket start are also placed in the previous bucket.
+    buckets = F.when(offset_s <= horizon_minutes * 60, F.array(b, b - 1)).otherwise(F.array(b))
+    own_cols = list(readings.columns)
+    both = readings.select(*own_cols, F.posexplode(buckets).alias("_copy", "_b"))
     frame = (
         f"max({value}) OVER (PARTITION BY {', '.join(keys)}, _b ORDER BY {time} "
         f"RANGE BETWEEN CURRENT ROW AND INTERVAL {horizon_minutes} MINUTES FOLLOWING)"
     )
-    return both.withColumn(out, F.expr(frame)).filter(F.col("_own")).select(*own_cols, out)
+    return both.withColumn(out, F.expr(frame)).filter(F.col("_copy") == 0).select(*own_cols, out)
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], value: str, anchor: Column) -> DataFrame:

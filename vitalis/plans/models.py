@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.formatting import fixed
+from ..functions.formatting import linear_formula
 from ..operators.regression import fit_groups, group_moments, predict, t_quantile, t_two_sided_p
 from ..rules import MODEL_FEATURES
 from ..sources.activity import run_features
@@ -52,11 +52,7 @@ def category_fits(days: DataFrame) -> DataFrame:
 
 def model_summary(fits: DataFrame) -> DataFrame:
     """Size, fit quality, intercept and display formula of each category model."""
-    terms = F.transform(
-        F.arrays_zip(F.col("coef").alias("c"), F.col("features").alias("f")),
-        lambda z: F.concat(F.lit(" + ("), fixed(z.getField("c"), 4), F.lit(" × "), z.getField("f"), F.lit(")")),
-    )
-    formula = F.concat(F.lit("TSS = "), fixed(F.col("intercept"), 2), F.array_join(terms, ""))
+    formula = linear_formula(F.col("intercept"), F.col("coef"), F.col("features"))
     return fits.select(K, "category", F.col("n").alias("n_samples"), "r2", "intercept", formula.alias("formula"))
 
 
