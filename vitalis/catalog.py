@@ -17,6 +17,7 @@ JOBS = {
     "high_water_marks": audits.high_water_marks_job,
     "truncate_from_cutoffs": audits.truncate_from_cutoffs_job,
     "glucose_readings": glucose.glucose_readings_job,
+    "glucose_rejected_lines": glucose.glucose_rejected_lines_job,
     "glucose_two_hour_peaks": glucose.glucose_two_hour_peaks_job,
     "glucose_daily": glucose.glucose_daily_job,
     "glucose_daily_whole_day": glucose.glucose_daily_whole_day_job,

@@ -128,6 +128,23 @@ def glucose_readings_job(spark: SparkSession, root: str) -> DataFrame:
     return readings_of(spark, root)
 
 
+def rejected_lines(export: DataFrame) -> DataFrame:
+    """Export lines set aside by the reading cleaner, with the reason: unparsed time or no glucose."""
+    from ..functions.numeric import null_if_nan
+    from ..functions.time import parse_day_first
+
+    parsed = parse_day_first(F.col("device_timestamp"))
+    glucose = F.coalesce(null_if_nan(F.col("historic_glucose")), null_if_nan(F.col("scan_glucose")))
+    reason = F.when(parsed.isNull(), F.lit("unparsed_time")).when(glucose.isNull(), F.lit("no_glucose"))
+    return export.select("seq", K, "device_serial", "device_timestamp", "record_type", reason.alias("reason")).filter(
+        F.col("reason").isNotNull()
+    )
+
+
+def glucose_rejected_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    return rejected_lines(Landed(spark, root).glucose_export)
+
+
 def glucose_daily_job(spark: SparkSession, root: str) -> DataFrame:
     return build_glucose_daily(readings_of(spark, root), Landed(spark, root).sleep_docs)
 
