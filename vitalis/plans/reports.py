@@ -34,6 +34,16 @@ def _stack(df: DataFrame, keep: list[str], rows: list[Column]) -> DataFrame:
     return df.select(*keep, F.explode(F.array(*rows)).alias("_s")).select(*keep, "_s.*")
 
 
+def exact_mean(c: Column) -> Column:
+    """Mean of doubles summed as decimals, so the result does not depend on summation order.
+
+    Each value enters as its shortest decimal form; a difference of two equal
+    means is exactly 0, and a band edge at 0 is decided by the data, not by
+    the order rows met in the shuffle.
+    """
+    return F.avg(c.cast("decimal(30,8)")).cast("double")
+
+
 def scorecard_wide(integrated: DataFrame, metrics: list[str]) -> DataFrame:
     """Per person: recent and earlier means of each metric around the person's last date.
 
@@ -47,7 +57,8 @@ def scorecard_wide(integrated: DataFrame, metrics: list[str]) -> DataFrame:
     earlier = (F.col("date") >= F.date_sub(F.col("_last"), EARLIER_DAYS)) & (F.col("date") < F.date_sub(F.col("_last"), RECENT_DAYS))
     aggs = []
     for m in metrics:
-        aggs += [F.avg(F.when(recent, F.col(m))).alias(f"{m}__recent"), F.avg(F.when(earlier, F.col(m))).alias(f"{m}__earlier")]
+        aggs += [exact_mean(F.when(recent, F.col(m))).alias(f"{m}__recent"),
+                 exact_mean(F.when(earlier, F.col(m))).alias(f"{m}__earlier")]
     return dated.groupBy(K).agg(*aggs)
 
 
@@ -154,7 +165,7 @@ def overview_weekly_trends(dash: DataFrame) -> DataFrame:
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in HEADLINE_METRICS
     ])
     buckets = long.groupBy(K, "metric", "bucket").agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.avg("v").alias("mean_value")
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), exact_mean(F.col("v")).alias("mean_value")
     )
     w = Window.partitionBy(K, "metric").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     prev = F.last("mean_value", ignorenulls=True).over(w)
