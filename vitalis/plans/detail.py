@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources.diary import latest_diary
 from ..sources.landed import Landed
 from .common import SNAPSHOT_AS_OF
@@ -59,5 +60,5 @@ def day_detail(integrated: DataFrame, readings: DataFrame, latest_days: DataFram
 
 
 def day_detail_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-    integrated = integrate(daily_tables(spark, root, as_of))
+    integrated = materialize(integrate(daily_tables(spark, root, as_of)))
     return day_detail(integrated, readings_of(spark, root), latest_diary(Landed(spark, root).diary_days))

@@ -13,6 +13,7 @@ from ..functions.formatting import linear_formula
 from ..operators.regression import fit_groups, group_moments, predict, t_quantile, t_two_sided_p
 from ..rules import MODEL_FEATURES
 from ..sources.activity import run_features
+from ..session import materialize
 from ..sources.landed import Landed
 from .glucose import meal_glucose_response, meals_of, readings_of
 from .training import daily_training_features
@@ -220,22 +221,27 @@ def labeled_training_days_job(spark: SparkSession, root: str) -> DataFrame:
     return labeled_days(daily_training_features(land.activity_docs), land.stress_labels)
 
 
+def _model_days(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled days computed once: they feed every category fit and then the per-row outputs."""
+    return materialize(labeled_training_days_job(spark, root))
+
+
 def tss_model_by_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return model_summary(category_fits(labeled_training_days_job(spark, root)))
+    return model_summary(category_fits(_model_days(spark, root)))
 
 
 def tss_feature_importance_job(spark: SparkSession, root: str) -> DataFrame:
-    days = labeled_training_days_job(spark, root)
+    days = _model_days(spark, root)
     return feature_importance(days, category_fits(days))
 
 
 def tss_row_attributions_job(spark: SparkSession, root: str) -> DataFrame:
-    days = labeled_training_days_job(spark, root)
+    days = _model_days(spark, root)
     return row_attributions(days, category_fits(days))
 
 
 def tss_model_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    days = labeled_training_days_job(spark, root)
+    days = _model_days(spark, root)
     return score_days(days, category_fits(days))
 
 
@@ -249,7 +255,7 @@ def run_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_tss_holdout_fit_job(spark: SparkSession, root: str) -> DataFrame:
-    split = split_train_test(run_rows_job(spark, root))
+    split = materialize(split_train_test(run_rows_job(spark, root)))
     return holdout_report(split, run_fits(split))
 
 
@@ -258,7 +264,7 @@ def run_tss_coefficients_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_tss_large_errors_job(spark: SparkSession, root: str) -> DataFrame:
-    rows = run_rows_job(spark, root)
+    rows = materialize(run_rows_job(spark, root))
     return large_errors(rows, run_fits(split_train_test(rows)))
 
 
@@ -271,7 +277,7 @@ def meal_response_fit_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def meal_response_outliers_job(spark: SparkSession, root: str) -> DataFrame:
-    rows = meal_response_rows_job(spark, root)
+    rows = materialize(meal_response_rows_job(spark, root))
     return meal_outliers(rows, meal_fits(rows))
 
 

@@ -8,10 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "vitalis") -> SparkSession:
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "vitalis", driver_memory: str = "6g"
+) -> SparkSession:
     """Session for local runs and tests (UTC, adaptive execution, no web UI)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
+        .config("spark.driver.memory", driver_memory)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -45,3 +48,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return os.path.join(shared_dir(spark), "vitalis", job, uuid.uuid4().hex)
+
+
+def materialize(df, job: str = "materialized"):
+    """Write ``df`` once to a fresh folder of the shared folder and read it back.
+
+    For small inputs used several times in one job (a model's rows feed both
+    its fit and its scores): the upstream plan runs once, the lineage is cut,
+    and a lost executor re-reads the written copy instead of recomputing.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
