@@ -1,9 +1,21 @@
-"""Nightly refresh: rebuild every source table from landed files, then the integrated and reporting tables.
+"""Nightly refresh: bring every source table up to date from landed files, then rebuild the
+integrated and reporting tables.
 
-Each step writes its table under the output folder and is skipped when a
-finished copy (a ``_SUCCESS`` marker) is already there, so a run stopped
-part-way resumes where it stopped.  Later steps read the written tables back,
-which also cuts their lineage.
+Two modes:
+
+* first run (no previous output): every table is built from all landed rows;
+* incremental run (``previous`` output folder given): only rows landed at or after the previous
+  run's watermark are read for the landed tables that carry a landing time, and the stored tables
+  are refreshed with the same operators a single table refresh uses: workouts, wellness pulls and
+  sleep replace the stored last week (``refresh_lookback``), recovery scores are upserted, and
+  nutrition and post-wake glucose drop the stored last day and recompute from it on
+  (``rewrite_last_day``).  Tables derived from those (training load, daily wellness, integrated,
+  reporting) are recomputed from the refreshed tables, not from landed documents.
+
+Each step writes its table under the output folder and is skipped when a finished copy (a
+``_SUCCESS`` marker) is already there, so a run stopped part-way resumes where it stopped; later
+steps read the written tables back, which also cuts their lineage.  The landing watermarks of the
+run are written last, for the next night.
 """
 
 from __future__ import annotations
@@ -15,19 +27,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.refresh import refresh_lookback, rewrite_last_day, upsert
+from ..rules import DATA_START, LOOKBACK_DAYS
 from ..session import shared_dir
 from ..sources.activity import activity_records
 from ..sources.body import body_daily
 from ..sources.diary import food_entries, latest_diary, nutrition_daily
 from ..sources.landed import Landed
-from ..rules import DATA_START
+from ..sources.sleep import recovery_scores
+from ..sources.wellness import wellness_stats
 from .common import SNAPSHOT_AS_OF
 from .glucose import build_glucose_daily, readings_of
 from .integrated import dashboard, integrate
 from .journal import build_journal
 from .sleep import build_sleep_recovery
-from .training import build_training_load, validate_training_load
-from .wellness import build_wellness_daily
+from .training import training_load_from_records, validate_training_load
+from .wellness import totals_from_records, wellness_from_tables
+
+# Landed tables with a landing time, whose watermark bounds the next incremental read.
+WATERMARKED = ["activity_docs", "sleep_docs", "recovery_docs", "wellness_docs", "diary_days"]
+DAILY = ("training", "sleep", "nutrition", "glucose", "wellness", "journal", "body")
 
 
 def _done(path: str) -> bool:
@@ -39,39 +58,85 @@ def _step(spark: SparkSession, out: str, name: str, build, sort_by=("subject_id"
     if not _done(path):
         df = build()
         cols = [c for c in sort_by if c in df.columns]
-        df.sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
+        (df.sortWithinPartitions(*cols) if cols else df).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def nightly_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-    """Build and write every table; return one row per table with its path and row count."""
+def _watermarks(land: Landed) -> DataFrame:
+    parts = [land.table(t).agg(F.max("landed_at").alias("landed_through")).select(F.lit(t).alias("table_name"), "landed_through")
+             for t in WATERMARKED]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def nightly_refresh(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    as_of: dt.date = SNAPSHOT_AS_OF,
+    previous: str | None = None,
+) -> DataFrame:
+    """Build or refresh every table under ``out``; return one row per table with its path and row count."""
     land = Landed(spark, root)
-    tables = {}
+    t: dict[str, DataFrame] = {}
 
+    def step(name, build):
+        t[name] = _step(spark, out, name, build)
+
+    if previous is None:
+        docs = {name: land.table(name) for name in WATERMARKED}
+    else:
+        marks = {r.table_name: r.landed_through for r in spark.read.parquet(os.path.join(previous, "_watermarks")).collect()}
+        docs = {name: land.table(name).filter(F.col("landed_at") > F.lit(marks[name])) if marks.get(name) else land.table(name)
+                for name in WATERMARKED}
+
+        def prev(name):
+            return spark.read.parquet(os.path.join(previous, name))
+
+    # Source tables.
+    if previous is None:
+        step("activities", lambda: activity_records(docs["activity_docs"]))
+        step("wellness_stats", lambda: wellness_stats(docs["wellness_docs"]))
+        step("recovery_scores", lambda: recovery_scores(docs["recovery_docs"]))
+        step("sleep", lambda: build_sleep_recovery(docs["sleep_docs"], docs["recovery_docs"]))
+        step("nutrition", lambda: nutrition_daily(docs["diary_days"], DATA_START, as_of))
+    else:
+        step("activities", lambda: refresh_lookback(
+            prev("activities"), activity_records(docs["activity_docs"]),
+            ["subject_id", "date", "type", "duration"], LOOKBACK_DAYS, tiebreak=["activityId"]))
+        step("wellness_stats", lambda: refresh_lookback(
+            prev("wellness_stats"), wellness_stats(docs["wellness_docs"]), ["subject_id", "date"], LOOKBACK_DAYS))
+        step("recovery_scores", lambda: upsert(prev("recovery_scores"), recovery_scores(docs["recovery_docs"]), ["sleep_id"]))
+        step("sleep", lambda: refresh_lookback(
+            prev("sleep"), build_sleep_recovery(docs["sleep_docs"], docs["recovery_docs"]), ["subject_id", "date"], LOOKBACK_DAYS))
+        step("nutrition", lambda: rewrite_last_day(
+            prev("nutrition"), nutrition_daily(land.diary_days, DATA_START, as_of), restart_at_last=True))
+    step("glucose_readings", lambda: readings_of(spark, root))
+    if previous is None:
+        step("glucose", lambda: build_glucose_daily(t["glucose_readings"], land.sleep_docs))
+    else:
+        step("glucose", lambda: rewrite_last_day(
+            prev("glucose"), build_glucose_daily(t["glucose_readings"], land.sleep_docs), restart_at_last=False))
+    step("food_entries", lambda: food_entries(latest_diary(land.diary_days)))
+    step("journal", lambda: build_journal(land.journal_answers, land.form_rows))
+    step("body", lambda: body_daily(land.body_pulls))
+
+    # Derived tables, from the refreshed tables.
     def training():
-        load = build_training_load(land.activity_docs, as_of)
+        load = training_load_from_records(t["activities"], as_of)
         validate_training_load(load)
         return load
 
-    steps = [
-        ("activities", lambda: activity_records(land.activity_docs)),
-        ("glucose_readings", lambda: readings_of(spark, root)),
-        ("food_entries", lambda: food_entries(latest_diary(land.diary_days))),
-        ("training", training),
-        ("sleep", lambda: build_sleep_recovery(land.sleep_docs, land.recovery_docs)),
-        ("nutrition", lambda: nutrition_daily(land.diary_days, DATA_START, as_of)),
-        ("glucose", lambda: build_glucose_daily(spark.read.parquet(os.path.join(out, "glucose_readings")), land.sleep_docs)),
-        ("wellness", lambda: build_wellness_daily(land.wellness_docs, land.activity_docs)),
-        ("journal", lambda: build_journal(land.journal_answers, land.form_rows)),
-        ("body", lambda: body_daily(land.body_pulls)),
-    ]
-    for name, build in steps:
-        tables[name] = _step(spark, out, name, build)
-    daily = {k: tables[k] for k in ("training", "sleep", "nutrition", "glucose", "wellness", "journal", "body")}
-    tables["integrated_daily"] = _step(spark, out, "integrated_daily", lambda: integrate(daily))
-    tables["dashboard_daily"] = _step(spark, out, "dashboard_daily", lambda: dashboard(tables["integrated_daily"]))
+    step("training", training)
+    step("wellness", lambda: wellness_from_tables(t["wellness_stats"], totals_from_records(t["activities"])))
+    step("integrated_daily", lambda: integrate({k: t[k] for k in DAILY}))
+    step("dashboard_daily", lambda: dashboard(t["integrated_daily"]))
+    _step(spark, out, "_watermarks", lambda: _watermarks(land), sort_by=())
+
     summary = None
-    for name, df in tables.items():
+    for name, df in t.items():
         row = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), F.lit(os.path.join(out, name)).alias("path"), "n_rows"
         )
@@ -80,6 +145,6 @@ def nightly_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = S
 
 
 def nightly_refresh_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-    """Refresh into a folder of the shared folder named for the input and as-of date (so a rerun resumes)."""
+    """First run into a folder of the shared folder named for the input and as-of date (a rerun resumes)."""
     key = hashlib.sha1(f"{os.path.abspath(root)}|{as_of.isoformat()}".encode()).hexdigest()[:16]
     return nightly_refresh(spark, root, os.path.join(shared_dir(spark), "vitalis", "nightly", key), as_of)

@@ -109,7 +109,13 @@ def build_training_load(activity_docs: DataFrame, as_of: dt.date, start: dt.date
             ("aerobic_te", "aerobicTrainingEffect"), ("anaerobic_te", "anaerobicTrainingEffect"),
             ("avg_hr", "averageHR"),
         ]],
-    ).filter((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(as_of)))
+    )
+    return training_load_from_records(w, as_of, start)
+
+
+def training_load_from_records(records: DataFrame, as_of: dt.date, start: dt.date = DATA_START) -> DataFrame:
+    """Training load from clean workout rows (``date, type`` and zero-filled measures)."""
+    w = records.filter((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(as_of)))
     daily = w.groupBy(K, "date").agg(
         F.collect_list("type").alias("types"),
         F.sum("training_load").alias("training_load"),

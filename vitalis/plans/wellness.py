@@ -54,7 +54,25 @@ def build_wellness_daily(wellness_docs: DataFrame, activity_docs: DataFrame, sta
     afterwards; the stress qualifier stays as given.
     """
     stats = wellness_stats(wellness_docs.filter(F.col("date") >= F.lit(start)))
-    totals = activity_totals(activity_docs).drop("n_workouts")
+    return wellness_from_tables(stats, activity_totals(activity_docs).drop("n_workouts"))
+
+
+def totals_from_records(records: DataFrame) -> DataFrame:
+    """Daily workout totals from clean workout rows (measures already zero-filled)."""
+    strength = F.when(F.col("type") == STRENGTH_TYPE, F.col("duration"))
+    return records.groupBy(K, "date").agg(
+        F.sum("training_load").alias("training_load"),
+        F.sum("tss").alias("tss"),
+        F.sum("duration").alias("duration"),
+        F.sum("distance").alias("distance"),
+        F.sum("elevation_gain").alias("elevation_gain"),
+        (F.coalesce(F.sum(strength), F.lit(0.0)) / 60.0).alias("strength_minutes"),
+    )
+
+
+def wellness_from_tables(stats: DataFrame, totals: DataFrame, start: dt.date = DATA_START) -> DataFrame:
+    """Daily wellness from a stats table and a workout-totals table (see :func:`build_wellness_daily`)."""
+    stats = stats.filter(F.col("date") >= F.lit(start))
     joined = stats.join(totals, [K, "date"], "left")
     anchor = (F.col("distance") > 0) & F.col("vo2max").isNotNull()
     carried = carry_forward(joined, [K], "vo2max", anchor)
