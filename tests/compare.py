@@ -27,7 +27,7 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -44,6 +44,8 @@ def _norm(v):
         return v.tz_convert(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo else v
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in v.items())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if v is pd.NaT:
