@@ -211,3 +211,20 @@ def test_student_t():
     assert math.isclose(t_two_sided_p(-1.0, 3), 0.39100222, rel_tol=1e-6)
     assert math.isclose(t_quantile(0.975, 10), 2.228138852, rel_tol=1e-7)
     assert math.isclose(t_quantile(0.975, 1), 12.70620474, rel_tol=1e-7)
+
+
+def test_table_operators(spark):
+    from vitalis.operators.tables import between_dates, coerce_numeric, conform, drop_empty_rows, round_columns
+
+    df = spark.createDataFrame(
+        [(1, day(1), "1.25", 2.675, None, ""), (1, day(2), "NaN", float("nan"), None, None), (1, day(3), "--", 1.0, None, None)],
+        "subject_id long, date date, a string, b double, c double, j string",
+    )
+    assert [r.date.day for r in between_dates(df, day(2), day(3), exclude=[day(3)]).collect()] == [2]
+    got = coerce_numeric(df, ["a", "b"], "zero").orderBy("date").collect()
+    assert [(r.a, r.b) for r in got] == [(1.25, 2.675), (0.0, 0.0), (0.0, 1.0)]
+    assert coerce_numeric(df, ["a"], "drop").count() == 1
+    assert [tuple(r) for r in conform(df, ["x", "date"], {"x": "b"}).orderBy("date").collect()][0] == (2.675, day(1))
+    assert [r.b for r in round_columns(df, {2: ["b", "missing"]}).orderBy("date").collect()][0] == 2.68
+    kept = drop_empty_rows(df.select("subject_id", "date", "c", "j"), ["subject_id", "date"]).collect()
+    assert [r.date.day for r in kept] == [1]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bands import zone_above, zone_below
 from ..functions.numeric import round_half_even
+from ..operators.tables import conform, drop_empty_rows, round_columns
 from ..functions.text import standardize_answer
 from ..rules import (
     CALORIES_ZONE,
@@ -88,11 +89,7 @@ def integrate(tables: Mapping[str, DataFrame], start: dt.date = DATA_START) -> D
     for t in prepared[1:]:
         union = union.unionByName(t, allowMissingColumns=True)
     merged = union.groupBy(*KEYS).agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
-    digits = {c: d for d, cs in INTEGRATED_ROUNDING.items() for c in cs}
-    rounded = merged.select(
-        *KEYS, *[round_half_even(F.col(c), digits[c]).alias(c) if c in digits else F.col(c) for c in columns]
-    )
-    return rounded.dropna(how="all", subset=columns)
+    return drop_empty_rows(round_columns(merged, INTEGRATED_ROUNDING), KEYS)
 
 
 def dashboard(integrated: DataFrame, height_m: float = HEIGHT_M) -> DataFrame:
@@ -102,15 +99,9 @@ def dashboard(integrated: DataFrame, height_m: float = HEIGHT_M) -> DataFrame:
     fat; then ``sleep_duration`` is rounded to 2 decimals, loads and body
     composition to 1, and every other number to 0 (half-even).
     """
-    avail = set(integrated.columns)
-
-    def source(c: str):
-        name = DASHBOARD_ALIASES.get(c, c)
-        if c in DASHBOARD_ALWAYS_NULL or name not in avail:
-            return F.lit(None).cast("double")
-        return F.col(name)
-
-    base = integrated.select(K, *[source(c).alias(c) for c in DASHBOARD_COLUMNS if c not in ("bmi", "fat_weight")])
+    source_cols = [c for c in DASHBOARD_COLUMNS if c not in ("bmi", "fat_weight")]
+    base = conform(integrated.drop(*[c for c in DASHBOARD_ALWAYS_NULL if c in integrated.columns]),
+                   [K, *source_cols], DASHBOARD_ALIASES)
     base = base.withColumn("bmi", F.col("weight") / F.lit(height_m * height_m)).withColumn(
         "fat_weight", F.col("weight") * F.col("body_fat") / F.lit(100.0)
     )
