@@ -88,7 +88,12 @@ def integrate(tables: Mapping[str, DataFrame], start: dt.date = DATA_START) -> D
     union = prepared[0]
     for t in prepared[1:]:
         union = union.unionByName(t, allowMissingColumns=True)
-    merged = union.groupBy(*KEYS).agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
+    # Each key has at most one value per column.  Text columns are taken from a collected list so
+    # the grouping runs as a hash aggregate instead of sorting every row.
+    strings = {f.name for f in union.schema.fields if f.dataType.simpleString() == "string"}
+    merged = union.groupBy(*KEYS).agg(*[
+        (F.try_element_at(F.collect_list(c), F.lit(1)) if c in strings else F.first(c, ignorenulls=True)).alias(c) for c in columns
+    ])
     return drop_empty_rows(round_columns(merged, INTEGRATED_ROUNDING), KEYS)
 
 
