@@ -31,17 +31,21 @@ def local_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
-    Streaming checkpoints, versioned outputs and lineage cuts go here, never to
-    a machine-local temporary folder.  Raises when the setting is absent.
+    Streaming checkpoints, versioned outputs and lineage cuts go here.  On a
+    cluster it must be set; only a ``local[...]`` session, where the one machine
+    is the whole cluster, gets a folder of its own when none is named.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not path:
-        try:
-            path = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            path = None
+        path = sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="vitalis-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return path
