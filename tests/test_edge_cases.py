@@ -169,3 +169,14 @@ def test_linear_fit_with_constant_flag_and_tiny_group(spark):
     assert len(fits) == 1
     f = fits[0]
     assert f.intercept == pytest.approx(2.0) and list(f.coef) == pytest.approx([3.0, 0.0]) and f.r2 == pytest.approx(1.0)
+
+
+def test_stale_export_changes_nothing(spark):
+    from vitalis.plans.glucose import refresh_whole_day
+
+    stored = spark.createDataFrame([(1, d(0), 100.0, None, 100.0, 1)], "subject_id long, date date, mean_glucose double, std_glucose double, max_glucose double, n_readings long")
+    readings = spark.createDataFrame([(1, d(0), 90.0), (1, d(1), 80.0)], "subject_id long, date date, glucose double")
+    stale = refresh_whole_day(stored, readings, export_date=d(0), as_of=d(2))
+    assert [tuple(r) for r in stale.collect()] == [tuple(r) for r in stored.collect()]
+    fresh = sorted((r.date, r.mean_glucose) for r in refresh_whole_day(stored, readings, export_date=d(2), as_of=d(2)).collect())
+    assert fresh == [(d(0), 90.0), (d(1), 80.0)]

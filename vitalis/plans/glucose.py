@@ -114,6 +114,22 @@ def meal_timeline(readings: DataFrame, meals: DataFrame) -> DataFrame:
     return r.join(m, [K, "datetime"], "full").select(K, "datetime", "glucose", *MEAL_NUTRIENTS)
 
 
+def refresh_whole_day(stored: DataFrame, readings: DataFrame, export_date: dt.date, as_of: dt.date) -> DataFrame:
+    """Refresh stored whole-day statistics from a newer export.
+
+    A stale export (dated before ``as_of``) leaves the stored table as it is.
+    Otherwise each person's stored last day is dropped (it may have been
+    partial) and whole-day statistics of the export are appended for every
+    date after the last remaining stored day; people with nothing stored get a
+    full load.
+    """
+    from ..operators.refresh import is_fresh, rewrite_last_day
+
+    if not is_fresh(export_date, as_of):
+        return stored
+    return rewrite_last_day(stored, daily_stats(readings), restart_at_last=False)
+
+
 # Entry points over landed tables.
 
 def readings_of(spark: SparkSession, root: str, start: dt.date = GLUCOSE_START) -> DataFrame:
