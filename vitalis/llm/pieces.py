@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from .common import read_table, written
 
 BLANK = "▁"
-BLOCK_TOKENS = 2_000_000
-# A word is a run of blanks with what follows it; pieces neither cross a blank from the left nor hold a line feed.
-WORD = re.compile(r" *[^ \n]+| +|\n")
 BLOCKS = "block long, doc_ids array<long>, lengths array<int>, tokens binary, words array<string>"
 
 
@@ -36,7 +33,7 @@ def read_pieces(spark: SparkSession, folder: str | None = None, name: str = "pie
 
 
 def _merged(edges: Column, length: Column) -> Column:
-    """Ids of a word by byte-pair merges: ``edges`` come in the order of their pieces' ranks.
+    """(Start, id) of a word's pieces by byte-pair merges: ``edges`` come in the order of their pieces' ranks.
 
     The fold keeps, for every place where a symbol starts, where it ends.  An edge
     joins two neighbouring symbols if exactly these two lie under it.  Parts of a
@@ -54,25 +51,24 @@ def _merged(edges: Column, length: Column) -> Column:
 
     def chosen(ends: Column) -> Column:
         final = F.filter(edges, lambda edge: F.get(ends, edge["start"]) == edge["end"])
-        in_order = F.sort_array(F.transform(final, lambda edge: F.struct(edge["start"], edge["ids"])))
-        return F.flatten(F.transform(in_order, lambda edge: edge["ids"]))
+        return F.sort_array(F.transform(final, lambda edge: F.struct(edge["start"], edge["id"])))
 
     return F.aggregate(edges, start, merge, chosen)
 
 
 def _viterbi(edges: Column, length: Column) -> Column:
-    """Ids of the path with the highest sum of scores; ``edges`` come in the order of their ends.
+    """(Start, id) of the pieces with the highest sum of scores; ``edges`` come in the order of their ends.
 
-    The fold keeps the best total and ids up to every place reached; ties keep the
+    The fold keeps the best total and path up to every place reached; ties keep the
     path whose last piece starts first.
     """
-    path = "array<struct<total:double,ids:array<int>>>"
-    start = F.array(F.struct(F.lit(0.0).alias("total"), F.expr("array()").cast("array<int>").alias("ids"))).cast(path)
+    path = "array<struct<total:double,path:array<struct<start:int,id:int>>>>"
+    start = F.expr(f"cast(array(struct(0.0, array())) as {path})")
 
     def step(best: Column, edge: Column) -> Column:
         before = F.get(best, edge["start"])
         reached = F.array(
-            F.struct((before["total"] + edge["score"]).alias("total"), F.concat(before["ids"], edge["ids"]).alias("ids"))
+            F.struct(before["total"] + edge["score"], F.concat(before["path"], F.array(F.struct(edge["start"], edge["id"]))))
         ).cast(path)
         better = before["total"] + edge["score"] > F.get(best, edge["end"])["total"]
         return (
@@ -81,7 +77,7 @@ def _viterbi(edges: Column, length: Column) -> Column:
             .otherwise(best)
         )
 
-    return F.aggregate(edges, start, step, lambda best: F.get(best, length)["ids"])
+    return F.aggregate(edges, start, step, lambda best: F.get(best, length)["path"])
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, merges: bool = True) -> DataFrame:
@@ -99,74 +95,76 @@ def encode_words(words: DataFrame, pieces: DataFrame, merges: bool = True) -> Da
         F.min(F.when(F.col("kind") == "text", F.col("score"))),
         F.min(F.when(F.col("kind") == "byte", F.col("id"))),
     ).first()
-    spans = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), F.length("word") - 1),
-            lambda s: F.transform(
-                F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - s)),
-                lambda n: F.struct(
-                    s.alias("start"),
-                    (s + n).alias("end"),
-                    F.substring("word", s + 1, n).alias("piece"),
-                    F.lit(None).cast(words.schema["places"].dataType).alias("places"),
-                ),
-            ),
-        )
-    )
-    # What is carried along rides on one row of its own, not on every substring.
-    carried = F.array(
-        F.struct(F.lit(-1).alias("start"), F.lit(-1).alias("end"), F.lit("").alias("piece"), F.col("places").alias("places"))
+    # What is carried along rides on a row of its own (start -1), not on every substring.
+    starts = words.select("word", "places", F.explode(F.sequence(F.lit(-1), F.length("word") - 1)).alias("start"))
+    lengths = F.when(F.col("start") < 0, 1).otherwise(F.least(F.lit(longest), F.length("word") - F.col("start")))
+    spans = starts.select(
+        "word", F.when(F.col("start") < 0, F.col("places")).alias("places"), "start", F.explode(F.sequence(F.lit(1), lengths)).alias("n")
     )
     table = pieces.where("kind = 'text'").select("piece", "id", "score")  # as many rows as the vocabulary has
     found = (
-        words.select("word", F.inline(F.concat(carried, spans)))
+        spans.withColumn("piece", F.when(F.col("start") >= 0, F.substring("word", F.col("start") + 1, F.col("n"))))
         .join(F.broadcast(table), "piece", "left")
-        .where("id is not null or end - start <= 1")
+        .where("id is not null or n = 1")
     )
-    spelled = F.transform(
-        F.sequence(F.lit(1), F.octet_length("piece")),
-        lambda k: F.conv(F.substring(F.hex(F.encode("piece", "UTF-8")), 2 * k - 1, F.lit(2)), 16, 10).cast("int") + first_byte,
-    )
-    ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(spelled).alias("ids")
-    score = F.coalesce("score", F.lit(worst - 10)).alias("score")
-    order = [(-F.col("score")).alias("rank"), "start", "end"] if merges else ["end", "start"]
-    edge = F.when(F.col("start") >= 0, F.struct(*order, score, ids))
+    end = (F.col("start") + F.col("n")).alias("end")
+    score = F.coalesce("score", F.lit(worst - 10))
+    order = [(-score).alias("rank"), "start", end] if merges else [end, "start", score.alias("score")]
     grouped = found.groupBy("word").agg(
-        F.sort_array(F.collect_list(edge)).alias("edges"), F.first("places", ignorenulls=True).alias("places")
+        F.sort_array(F.collect_list(F.when(F.col("start") >= 0, F.struct(*order, "id")))).alias("edges"),
+        F.first("places", ignorenulls=True).alias("places"),
     )
     fold = _merged if merges else _viterbi
-    return grouped.select("word", "places", fold(F.col("edges"), F.length("word")).alias("ids"))
+    path = grouped.select("word", "places", fold(F.col("edges"), F.length("word")).alias("path"))
+
+    def spelled(start: Column) -> Column:
+        code = F.hex(F.encode(F.substring("word", start + 1, F.lit(1)), "UTF-8"))
+        return F.transform(
+            F.sequence(F.lit(1), F.length(code), F.lit(2)),
+            lambda k: F.conv(F.substring(code, k, F.lit(2)), 16, 10).cast("int") + first_byte,
+        )
+
+    ids = F.flatten(F.transform("path", lambda x: F.when(x["id"].isNull(), spelled(x["start"])).otherwise(F.array(x["id"]))))
+    return path.select("word", "places", F.when(F.exists("path", lambda x: x["id"].isNull()), ids).otherwise(F.col("path")["id"]).alias("ids"))
+
 
+def _cuts(pieces: DataFrame) -> np.ndarray:
+    """For each pair of bytes, whether a text may be cut between them.
+
+    That holds where the second begins a character and no piece has the two side by
+    side: pieces never cross such a cut.  Among others it holds in front of a blank.
+    """
+    cuts = np.ones((256, 256), bool)
+    cuts[:, 0x80:0xC0] = False  # inside a character
+    for (piece,) in pieces.where("kind = 'text'").select("piece").collect():  # as many rows as the vocabulary has
+        data = piece.replace(BLANK, " ").encode()
+        cuts[list(data[:-1]), list(data[1:])] = False
+    return cuts
 
-def _gather_blocks(docs: DataFrame) -> DataFrame:
-    """Texts as numbers of the distinct words of their block."""
 
-    def block(number: int, ids: list, texts: list[list[str]]) -> pa.RecordBatch:
-        words: dict[str, int] = {}
-        tokens = np.fromiter((words.setdefault(w, len(words)) for text in texts for w in text), "<u4")
-        name = (TaskContext.get().partitionId() << 32) + number
-        columns = [
-            pa.array([name]),
-            pa.array([ids], pa.list_(pa.int64())),
-            pa.array([[len(text) for text in texts]], pa.list_(pa.int32())),
-            pa.array([tokens.tobytes()], pa.binary()),
-            pa.array([list(words)], pa.list_(pa.string())),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["block", "doc_ids", "lengths", "tokens", "words"])
+def _gather_blocks(docs: DataFrame, cuts: np.ndarray) -> DataFrame:
+    """Texts as numbers of the distinct parts that they consist of, one block for each batch of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, size, number = [], [], 0, 0
-        for batch in batches:
-            for k in range(len(batch)):
-                text = batch.column(1)[k].as_py()
-                texts.append(WORD.findall(" " + text.replace(BLANK, " ")) if text else [])
-                ids.append(batch.column(0)[k].as_py())
-                size += len(texts[-1])
-                if size >= BLOCK_TOKENS:
-                    yield block(number, ids, texts)
-                    ids, texts, size, number = [], [], 0, number + 1
-        if ids:
-            yield block(number, ids, texts)
+        for number, batch in enumerate(batches):
+            texts = pc.replace_substring(pc.fill_null(batch.column(1), ""), BLANK, " ")
+            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+            if not len(texts):
+                continue
+            ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))])
+            data = np.frombuffer(pc.binary_join(pa.array([texts.to_pylist()], pa.list_(pa.string())), "")[0].as_buffer(), np.uint8)
+            starts = np.flatnonzero(cuts[data[:-1], data[1:]]) + 1
+            starts = np.unique(np.concatenate([starts, ends[:-1][np.diff(ends) > 0]])).astype(np.int32)
+            offsets = pa.py_buffer(np.append(starts, np.int32(len(data))))
+            parts = pa.StringArray.from_buffers(len(starts), offsets, pa.py_buffer(data)).dictionary_encode()
+            columns = [
+                pa.array([(TaskContext.get().partitionId() << 32) + number]),
+                pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())),
+                pa.array([np.diff(np.searchsorted(starts, ends))], pa.list_(pa.int32())),
+                pa.array([parts.indices.to_numpy().astype("<u4").tobytes()], pa.binary()),
+                pa.ListArray.from_arrays(pa.array([0, len(parts.dictionary)], pa.int32()), parts.dictionary),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "doc_ids", "lengths", "tokens", "words"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, BLOCKS)
 
@@ -181,7 +179,7 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, merges: bool = True) -> Dat
     table gives an empty result.  The time for a single word without a blank grows
     with the square of its length.
     """
-    blocks = written(_gather_blocks(docs), "pieces", compression="zstd")
+    blocks = written(_gather_blocks(docs, _cuts(pieces)), "pieces", compression="zstd")
     words = blocks.select("block", F.posexplode("words").alias("number", "word"))
     distinct = words.groupBy(F.translate("word", " ", BLANK).alias("word")).agg(
         F.collect_list(F.struct("block", "number")).alias("places")
@@ -206,6 +204,14 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, merges: bool = True) -> Dat
     )
 
 
+def _text(spelled: pa.BinaryArray) -> pa.StringArray:
+    """Texts from their bytes, without the blank put before each."""
+    try:
+        return pc.replace_substring_regex(spelled.cast(pa.string()), r"\A ", "", max_replacements=1)
+    except pa.ArrowInvalid:
+        return pa.array([x.removeprefix(b" ").decode("utf-8", "replace") for x in spelled.to_pylist()], pa.string())
+
+
 def decode_texts(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
     """``encoded`` with ``text`` from its ``ids``; control ids stand for nothing, and damaged bytes for U+FFFD.
 
@@ -216,12 +222,12 @@ def decode_texts(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
         table[row.id] = bytes([int(row.piece[3:5], 16)]) if row.kind == "byte" else row.piece.replace(BLANK, " ").encode()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = pa.array(table, pa.binary())
         for batch in batches:
-            texts = [
-                b"".join(map(table.__getitem__, ids or ())).removeprefix(b" ").decode("utf-8", "replace")
-                for ids in (x.values.to_pylist() if x.is_valid else None for x in batch["ids"])
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            ids = pc.fill_null(batch["ids"], pa.scalar([], batch["ids"].type))
+            ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int32)
+            texts = pc.binary_join(pa.ListArray.from_arrays(ends, spelled.take(ids.flatten())), b"")
+            yield pa.RecordBatch.from_arrays([*batch.columns, _text(texts)], [*batch.schema.names, "text"])
 
     encoded = encoded.drop("text")
     fields = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
