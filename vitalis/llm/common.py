@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,3 +55,15 @@ def labelled_sample(docs: DataFrame, classes: DataFrame, per_class: int) -> Data
         .drop("place")
     )
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
+
+
+def pack_array(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array, its low bytes first, then the next ones, and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return zstandard.ZstdCompressor(1).compress(planes.tobytes())
+
+
+def unpack_array(data: bytes, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()

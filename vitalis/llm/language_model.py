@@ -14,12 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import fold, read_table, utf8, written
+from .common import fold, pack_array, read_table, unpack_array, utf8, written
 
 FOLDS, HELD_OUT = 7, 2
 BLOCK_TOKENS = 2_000_000
@@ -36,18 +35,6 @@ BLOCKS = "block long, doc_ids array<long>, held_out array<boolean>, lengths arra
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compressed bytes of an array, its low bytes first, then the next ones, and so on."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
-    return zstandard.ZstdCompressor(1).compress(planes.tobytes())
-
-
-def _unpack(data: bytes, kind: str) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(width, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
 def gather_blocks(docs: DataFrame) -> DataFrame:
     """Texts as token numbers, with the 64-bit hashes of the words they stand for, in blocks of some millions.
 
@@ -67,8 +54,8 @@ def gather_blocks(docs: DataFrame) -> DataFrame:
                 pa.array([held], pa.list_(pa.bool_())),
                 pa.array([lengths], pa.list_(pa.int32())),
                 pa.array([trained], pa.int64()),
-                pa.array([_pack(words)], pa.binary()),
-                pa.array([_pack(tokens.astype("<u4"))], pa.binary()),
+                pa.array([pack_array(words)], pa.binary()),
+                pa.array([pack_array(tokens.astype("<u4"))], pa.binary()),
             ],
             ["block", "doc_ids", "held_out", "lengths", "trained", "words", "tokens"],
         )
@@ -98,7 +85,7 @@ def _keys(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     Keys of words fill the lowest eighth of the 64-bit range, those of pairs the rest.
     The last array marks the tokens that count towards the model.
     """
-    words, tokens = _unpack(row["words"], "<u8"), _unpack(row["tokens"], "<u4")
+    words, tokens = unpack_array(row["words"], "<u8"), unpack_array(row["tokens"], "<u4")
     own = words[tokens]
     before = np.concatenate([np.array([END], np.uint64), own[:-1]])
     mixed = (before ^ (before >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + own
@@ -132,7 +119,7 @@ def corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
                         pa.array([row["block"]] * len(used), pa.int64()),
                         pa.array(used, pa.int32()),
                         pa.array([short[cuts[k] : cuts[k + 1]].tobytes() for k in used], pa.binary()),
-                        pa.array([_pack(own[cuts[k] : cuts[k + 1]].astype("<u4")) for k in used], pa.binary()),
+                        pa.array([pack_array(own[cuts[k] : cuts[k + 1]].astype("<u4")) for k in used], pa.binary()),
                     ],
                     ["block", "part", "keys", "own"],
                 )
@@ -142,12 +129,12 @@ def corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
         keys = np.zeros((sum(map(len, short)), 8), np.uint8)
         keys[:, :KEY_BYTES] = np.concatenate(short)
         distinct, place = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        own = np.concatenate([_unpack(x, "<u4") for x in table["own"].to_pylist()])
+        own = np.concatenate([unpack_array(x, "<u4") for x in table["own"].to_pylist()])
         totals = np.bincount(place, own, len(distinct)).astype("<i8")
         parts = np.split(totals[place], np.cumsum([len(x) for x in short])[:-1])
         known = [int((totals > 0).sum())] + [0] * (len(parts) - 1)
         return table.select(["block", "part"]).append_column("known", pa.array(known, pa.int64())).append_column(
-            "totals", pa.array([_pack(x) for x in parts], pa.binary())
+            "totals", pa.array([pack_array(x) for x in parts], pa.binary())
         )
 
     asked = blocks.mapInArrow(ask, "block long, part int, keys binary, own binary")
@@ -160,7 +147,7 @@ def _estimates(row: dict, totals: list[bytes], tokens_in_all: int, left_out: int
     With ``left_out`` 1, every counted token is taken out of the counts before it is estimated.
     """
     _, tokens, place, counts = _keys(row)
-    count = np.concatenate([_unpack(x, "<i8") for x in totals])
+    count = np.concatenate([unpack_array(x, "<i8") for x in totals])
     out = counts * left_out
     word, pair = count[tokens], count[place]
     # Every text has one end, so the end's count is also that of text starts.
