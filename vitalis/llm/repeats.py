@@ -25,6 +25,7 @@ STEP = 1 << 20
 BLOCK_BYTES = 24 << 20
 RANGE_KEYS = 2_000_000
 BUCKET_BYTES = 4 << 20
+SORT_BYTES = 1 << 16  # sorted at once, small enough for the processor's cache
 KEY_BYTES = 6
 LAST_ID = np.iinfo(np.int64).max  # stands for a missing id: later than any other
 ALONE = np.iinfo(np.int64).min
@@ -82,7 +83,7 @@ def _store_blocks(docs: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for k in range(0, len(batch), 1000):
                 held.append(batch.slice(k, 1000))
-                size += sum(map(len, held[-1].column(1).to_pylist()))
+                size += held[-1].column(1).nbytes
                 if size >= BLOCK_BYTES:
                     yield block()
                     held, size = [], 0
@@ -162,9 +163,9 @@ def _cut_pieces(table: pa.Table) -> pa.Table:
     path = table["block"][0].as_py()
     _, ids, texts = _read_block(path, ["doc_id", "text"])
     hashes, starts, counts = _block_runs(texts)
-    keys = np.unique(hashes)
+    _, key = np.unique(hashes, return_inverse=True)
     sources = np.concatenate([unpack_array(x, "<i8") for x in table.sort_by("part")["sources"].to_pylist()])
-    own = sources[np.searchsorted(keys, hashes)]
+    own = sources[key]
     document = np.repeat(np.arange(len(texts)), counts)
     changed = np.concatenate([[True], (own[1:] != own[:-1]) | (document[1:] != document[:-1])])
     heads = np.flatnonzero(changed)
@@ -199,12 +200,23 @@ def _find_repeats(table: pa.Table) -> pa.Table:
     """Ranges of each piece that a smaller document has, among all pieces that may share a string."""
     texts, owners = table["text"].to_pylist(), table["owner"].to_pylist()
     least: dict[bytes, int] = {}
-    for text, owner in zip(texts, owners, strict=True):
+    together: dict[int, set[bytes]] = {}
+    for source, text, owner in zip(table["source"].to_pylist(), texts, owners, strict=True):
         least[text] = min(owner, least.get(text, owner))
-    found = repeated_windows(list(least), np.array(list(least.values()), np.int64), WINDOW)
-    ranges = {text: _covered(marks) for text, marks in zip(least, found, strict=True)}
+        together.setdefault(source, set()).add(text)
+    # A string repeats only among pieces of one source; a text alone there, however often copied, has none.
+    ranges: dict[bytes, np.ndarray] = {}
+    batch, size = [], 0
+    for own in [*(own for own in together.values() if len(own) > 1), None]:
+        if batch and (own is None or size > SORT_BYTES):
+            found = repeated_windows(batch, np.array([least[text] for text in batch], np.int64), WINDOW)
+            ranges |= {text: _covered(marks) for text, marks in zip(batch, found, strict=True)}
+            batch, size = [], 0
+        batch += own or ()
+        size += sum(map(len, own or ()))
+    none = np.zeros((0, 2), np.int64)
     packed = [
-        (ranges[text] if owner == least[text] else np.array([[0, len(text)]], np.int64)).astype("<i8").tobytes()
+        (ranges.get(text, none) if owner == least[text] else np.array([[0, len(text)]], np.int64)).astype("<i8").tobytes()
         for text, owner in zip(texts, owners, strict=True)
     ]
     return table.select(["block", "owner", "places"]).append_column("size", pa.array([len(t) for t in texts], pa.int64())).append_column(

@@ -52,10 +52,16 @@ def suffix_order(symbols: list[int]) -> list[int]:
             if before >= 0:
                 pointed[before] = pointed.get(before, 0) + 1
         last = head - 1
-        if not pointed:
+        if len(pointed) == 1:  # by far the most frequent case
+            home = group[before := next(iter(pointed))]
+            if size[home] > 1:
+                size[home] -= 1
+                place, old = home + size[home], where[before]
+                other = held[place]
+                held[old], where[other], held[place], where[before] = other, old, before, place
+                size[place], group[before] = 1, place
             continue
-        times = sorted(set(pointed.values()), reverse=True)
-        for count in times:
+        for count in sorted(set(pointed.values()), reverse=True):
             moved: dict[int, list[int]] = {}
             for suffix, often in pointed.items():
                 if often == count:
@@ -109,7 +115,7 @@ def repeated_windows(texts: list[bytes], owners: np.ndarray, window: int) -> lis
     """
     lengths = np.array([len(text) for text in texts])
     ends = np.cumsum(lengths + 1) - 1
-    joined = b" ".join([*texts, b" " * window])
+    joined = b" ".join([*texts, b" " * (window + 8)])
     data = np.frombuffer(joined, np.uint8)
     starts, ahead = token_starts(data)
     starts = starts[starts <= ends[-1]]
@@ -117,13 +123,17 @@ def repeated_windows(texts: list[bytes], owners: np.ndarray, window: int) -> lis
     tokens = [joined[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
     rank = {token: k for k, token in enumerate(sorted(set(tokens)))}
     order = starts[np.array(suffix_order([rank[token] for token in tokens]))]
-    common = np.zeros(len(order), np.int64)
-    for begin in range(1, len(order), 1 << 16):
-        part = order[begin - 1 : begin + (1 << 16)]
-        same = np.ones(len(part) - 1, bool)
-        for k in range(window - 1):
-            same &= data[part[1:] + k] == data[part[:-1] + k]
-            common[begin : begin + len(same)] += same
+    # Bytes that each suffix has in common with the one before it, found eight at a time.
+    eights = np.ndarray(len(data) - 7, "<u8", joined, strides=(1,))
+    common, open_ = np.zeros(len(order), np.int64), np.arange(1, len(order))
+    for offset in range(0, window, 8):
+        unlike = eights[order[open_] + offset] ^ eights[order[open_ - 1] + offset]
+        differs = unlike != 0
+        unlike = unlike[differs]
+        lowest = unlike & (~unlike + np.uint64(1))
+        common[open_[differs]] = offset + np.log2(lowest.astype(np.float64)).astype(np.int64) // 8
+        open_ = open_[~differs]
+    common[open_] = window
     place = np.zeros(len(data) + 1, np.int64)
     place[order] = np.arange(len(order))
 
@@ -131,7 +141,6 @@ def repeated_windows(texts: list[bytes], owners: np.ndarray, window: int) -> lis
     firsts = np.concatenate([[0], np.cumsum(np.maximum(lengths - window + 1, 0))])
     at = np.arange(len(text)) - firsts[text] + (ends - lengths)[text]
     found, owner, lead = np.zeros(len(at), bool), owners[text], ahead[at] - at
-    eights = np.ndarray(len(data) - 7, "<u8", joined, strides=(1,))
     for size in np.unique(lead):
         own = np.flatnonzero(lead == size)
         key = np.cumsum(common < window - size)[place[at[own] + size]].astype(np.uint64)
