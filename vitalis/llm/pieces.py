@@ -10,12 +10,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import read_table, written
+from .common import pack_array, read_table, unpack_array, written
 
 BLANK = "▁"
+STEP = 1 << 20
+# No part of a word that is encoded as a whole is longer than this many bytes.
+LONGEST_PART = 4096
+START_BITS, LENGTH_BITS, ID_BITS = 13, 6, 21
+NO_ID = (1 << ID_BITS) - 1
 BLOCKS = "block long, doc_ids array<long>, lengths array<int>, tokens binary, words array<string>"
 
 
@@ -32,8 +37,23 @@ def read_pieces(spark: SparkSession, folder: str | None = None, name: str = "pie
     return spark.createDataFrame(rows, "id int, piece string, score double, kind string")
 
 
+def _packed(rank: Column) -> Column:
+    """An edge as one integer: rank of its piece, start, length and id, so that edges sort by rank and start."""
+    high = F.shiftleft(rank.cast("long"), START_BITS + LENGTH_BITS + ID_BITS)
+    low = F.shiftleft(F.col("start").cast("long"), LENGTH_BITS + ID_BITS) + F.shiftleft(F.col("n").cast("long"), ID_BITS)
+    return high + low + F.coalesce("id", F.lit(NO_ID))
+
+
+def _start(edge: Column) -> Column:
+    return F.shiftright(edge, LENGTH_BITS + ID_BITS).bitwiseAND((1 << START_BITS) - 1).cast("int")
+
+
+def _end(edge: Column) -> Column:
+    return _start(edge) + F.shiftright(edge, ID_BITS).bitwiseAND((1 << LENGTH_BITS) - 1).cast("int")
+
+
 def _merged(edges: Column, length: Column) -> Column:
-    """(Start, id) of a word's pieces by byte-pair merges: ``edges`` come in the order of their pieces' ranks.
+    """(Start, id) of a word's pieces by byte-pair merges: packed ``edges`` come in the order of their pieces' ranks.
 
     The fold keeps, for every place where a symbol starts, where it ends.  An edge
     joins two neighbouring symbols if exactly these two lie under it.  Parts of a
@@ -43,15 +63,18 @@ def _merged(edges: Column, length: Column) -> Column:
     start = F.transform(F.sequence(F.lit(0), length), lambda i: i + 1)
 
     def merge(ends: Column, edge: Column) -> Column:
-        middle = F.get(ends, edge["start"])
+        middle = F.get(ends, _start(edge))
         joined = F.transform(
-            ends, lambda end, i: F.when(i == edge["start"], edge["end"]).when(i == middle, F.lit(-1)).otherwise(end)
+            ends, lambda end, i: F.when(i == _start(edge), _end(edge)).when(i == middle, F.lit(-1)).otherwise(end)
         )
-        return F.when(F.get(ends, middle) == edge["end"], joined).otherwise(ends)
+        return F.when(F.get(ends, middle) == _end(edge), joined).otherwise(ends)
 
     def chosen(ends: Column) -> Column:
-        final = F.filter(edges, lambda edge: F.get(ends, edge["start"]) == edge["end"])
-        return F.sort_array(F.transform(final, lambda edge: F.struct(edge["start"], edge["id"])))
+        final = F.filter(edges, lambda edge: F.get(ends, _start(edge)) == _end(edge))
+        known = lambda edge: edge.bitwiseAND((1 << ID_BITS) - 1).cast("int")
+        return F.sort_array(
+            F.transform(final, lambda e: F.struct(_start(e).alias("start"), F.when(known(e) != NO_ID, known(e)).alias("id")))
+        )
 
     return F.aggregate(edges, start, merge, chosen)
 
@@ -101,17 +124,17 @@ def encode_words(words: DataFrame, pieces: DataFrame, merges: bool = True) -> Da
     spans = starts.select(
         "word", F.when(F.col("start") < 0, F.col("places")).alias("places"), "start", F.explode(F.sequence(F.lit(1), lengths)).alias("n")
     )
-    table = pieces.where("kind = 'text'").select("piece", "id", "score")  # as many rows as the vocabulary has
+    rank = F.dense_rank().over(Window.partitionBy("kind").orderBy(F.desc("score")))
+    table = pieces.where("kind = 'text'").select("piece", "id", "score", rank.alias("rank"))  # one row for each piece
     found = (
         spans.withColumn("piece", F.when(F.col("start") >= 0, F.substring("word", F.col("start") + 1, F.col("n"))))
         .join(F.broadcast(table), "piece", "left")
         .where("id is not null or n = 1")
     )
-    end = (F.col("start") + F.col("n")).alias("end")
-    score = F.coalesce("score", F.lit(worst - 10))
-    order = [(-score).alias("rank"), "start", end] if merges else [end, "start", score.alias("score")]
-    grouped = found.groupBy("word").agg(
-        F.sort_array(F.collect_list(F.when(F.col("start") >= 0, F.struct(*order, "id")))).alias("edges"),
+    path = F.struct((F.col("start") + F.col("n")).alias("end"), "start", F.coalesce("score", F.lit(worst - 10)).alias("score"), "id")
+    edge = _packed(F.coalesce("rank", F.lit(0))) if merges else path
+    grouped = found.select("word", "places", F.when(F.col("start") >= 0, edge).alias("edge")).groupBy("word").agg(
+        F.sort_array(F.collect_list("edge")).alias("edges"),
         F.first("places", ignorenulls=True).alias("places"),
     )
     fold = _merged if merges else _viterbi
@@ -142,6 +165,18 @@ def _cuts(pieces: DataFrame) -> np.ndarray:
     return cuts
 
 
+def _shortened(starts: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The starts of parts, with more of them where a part is longer than ``LONGEST_PART`` bytes."""
+    more = []
+    for k in np.flatnonzero(np.diff(np.append(starts, len(data))) > LONGEST_PART):
+        end = starts[k + 1] if k + 1 < len(starts) else len(data)
+        for cut in range(starts[k] + LONGEST_PART - 4, end, LONGEST_PART - 4):
+            while cut < end and data[cut] & 0xC0 == 0x80:
+                cut += 1
+            more.append(cut)
+    return np.unique(np.concatenate([starts, np.array(more, np.int32)])) if more else starts
+
+
 def _gather_blocks(docs: DataFrame, cuts: np.ndarray) -> DataFrame:
     """Texts as numbers of the distinct parts that they consist of, one block for each batch of texts."""
 
@@ -152,16 +187,22 @@ def _gather_blocks(docs: DataFrame, cuts: np.ndarray) -> DataFrame:
             if not len(texts):
                 continue
             ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))])
-            data = np.frombuffer(pc.binary_join(pa.array([texts.to_pylist()], pa.list_(pa.string())), "")[0].as_buffer(), np.uint8)
-            starts = np.flatnonzero(cuts[data[:-1], data[1:]]) + 1
-            starts = np.unique(np.concatenate([starts, ends[:-1][np.diff(ends) > 0]])).astype(np.int32)
+            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: ends[-1]]
+            begins = np.zeros(len(data), bool)
+            for k in range(0, len(data) - 1, STEP):
+                after = data[k + 1 : k + 1 + STEP]
+                begins[k + 1 : k + 1 + STEP] = cuts[data[k : k + len(after)], after]
+            begins[ends[:-1][np.diff(ends) > 0]] = True
+            starts = np.flatnonzero(begins).astype(np.int32)
+            if len(starts):
+                starts = _shortened(starts, data)
             offsets = pa.py_buffer(np.append(starts, np.int32(len(data))))
             parts = pa.StringArray.from_buffers(len(starts), offsets, pa.py_buffer(data)).dictionary_encode()
             columns = [
                 pa.array([(TaskContext.get().partitionId() << 32) + number]),
                 pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())),
                 pa.array([np.diff(np.searchsorted(starts, ends))], pa.list_(pa.int32())),
-                pa.array([parts.indices.to_numpy().astype("<u4").tobytes()], pa.binary()),
+                pa.array([pack_array(parts.indices.to_numpy().astype("<u4"))], pa.binary()),
                 pa.ListArray.from_arrays(pa.array([0, len(parts.dictionary)], pa.int32()), parts.dictionary),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["block", "doc_ids", "lengths", "tokens", "words"])
@@ -176,8 +217,8 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, merges: bool = True) -> Dat
     words go through the lattice: texts are gathered into blocks, each block's words
     are encoded with those of all others, and their ids come back to the block.
     A null or empty text has no ids; repeated rows are encoded alike; an empty
-    table gives an empty result.  The time for a single word without a blank grows
-    with the square of its length.
+    table gives an empty result.  Stretches of over ``LONGEST_PART`` bytes in which any
+    two neighbours may be joined, such as a line of one letter, are encoded in parts.
     """
     blocks = written(_gather_blocks(docs, _cuts(pieces)), "pieces", compression="zstd")
     words = blocks.select("block", F.posexplode("words").alias("number", "word"))
@@ -189,7 +230,7 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, merges: bool = True) -> Dat
     def run(own: pa.Table, found: pa.Table) -> pa.Table:
         row = own.to_pylist()[0]
         found = found.sort_by("number")["ids"].combine_chunks()
-        tokens = pa.array(np.frombuffer(row["tokens"], "<u4"))
+        tokens = pa.array(unpack_array(row["tokens"], "<u4"))
         ids = found.take(tokens) if len(tokens) else pa.array([], pa.list_(pa.int32()))
         # Ends of the texts, first in words and then in ids.
         ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))]) if len(ids) else np.zeros(1)

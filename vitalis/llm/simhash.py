@@ -60,6 +60,11 @@ def _segments(max_bits: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:], strict=False)]
 
 
+def _long(bits: int) -> Column:
+    """64 bits as the signed integer that Spark keeps them in."""
+    return F.lit(bits - (1 << BITS) if bits >> (BITS - 1) else bits).cast("long")
+
+
 def _rotated(bits: Column, by: int) -> Column:
     """The ring of bits turned so that bit ``by`` comes first (lowest)."""
     return bits if by == 0 else F.shiftrightunsigned(bits, by).bitwiseOR(F.shiftleft(bits, BITS - by))
@@ -93,8 +98,8 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     starts = []
     for k, (first, length) in enumerate(cuts):
         follow = cuts[(k + 1) % len(cuts)][1]
-        chain = _rotated(F.col("bits"), first).bitwiseAND(F.lit((1 << (length + follow)) - 1))
-        flips = F.array(*(F.lit(1 << (length + bit)) for bit in range(follow)))
+        chain = _rotated(F.col("bits"), first).bitwiseAND(_long((1 << (length + follow)) - 1))
+        flips = F.array(*(_long(1 << (length + bit)) for bit in range(follow)))
         odd = F.bit_count(F.shiftrightunsigned(chain, length)) % 2 == 1
         starts.append((k, chain, F.when(odd, flips).otherwise(F.array().cast("array<bigint>"))))
     stored = prints.select(
@@ -107,9 +112,8 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         kept, length = F.lit(True), 0
         for step in range(len(cuts)):
             length += cuts[(k + step) % len(cuts)][1]
-            mask = (1 << length) - 1 if length < BITS else -1
             budget = (step + 1) * max_bits // len(cuts)
-            kept = kept & (F.bit_count(_rotated(unlike, first).bitwiseAND(F.lit(mask))) <= budget)
+            kept = kept & (F.bit_count(_rotated(unlike, first).bitwiseAND(_long((1 << length) - 1))) <= budget)
         within = F.when(F.col("start") == k, kept).otherwise(within)
     # Equal keys are found from both sides, turned ones from the odd side only.
     found = stored.join(looks, ["start", "key"]).where((F.col("a") < F.col("b")) | (F.col("turned") & (F.col("a") != F.col("b"))))
