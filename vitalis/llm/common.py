@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,3 +70,12 @@ def unpack_array(data: bytes, kind: str) -> np.ndarray:
     width = np.dtype(kind).itemsize
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(width, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def sliced(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that a worker unpacks few texts at a time."""
+    for batch in batches:
+        for begin in range(0, len(batch), rows):
+            yield batch.slice(begin, rows)
+    # Freed memory goes back to the machine, where the next task's worker may need it.
+    pa.default_memory_pool().release_unused()

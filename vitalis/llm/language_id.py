@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from .common import fold, labelled_sample, read_table
+from .common import fold, labelled_sample, read_table, sliced
 
 FOLDS, HELD_OUT = 4, 2
 PER_LANGUAGE = 400
@@ -87,7 +87,7 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE, centroids:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 500):
             made = [gram_counts(text or "") for text in batch["text"].to_pylist()]
             used = [np.flatnonzero(counts) for counts in made]
             yield pa.RecordBatch.from_arrays(
@@ -132,15 +132,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = spread.value
-        for batch in batches:
+        for batch in sliced(batches, 250):
             texts = batch["text"].to_pylist()
             names, scores, accepted = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
             spoken = [k for k, text in enumerate(texts) if text and model.languages and any(map(str.isalpha, text))]
-            for begin in range(0, len(spoken), 256):
-                part = spoken[begin : begin + 256]
-                found, score, near = model.predict(np.array([gram_counts(texts[k]) for k in part]))
-                scores[part], accepted[part] = np.clip(score, 0, 1), near
-                for k, name in zip(part, found, strict=True):
+            if spoken:
+                found, score, near = model.predict(np.array([gram_counts(texts[k]) for k in spoken]))
+                scores[spoken], accepted[spoken] = np.clip(score, 0, 1), near
+                for k, name in zip(spoken, found, strict=True):
                     names[k] = name
             columns = [*batch.columns, pa.array(names), pa.array(scores), pa.array(accepted)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *new])

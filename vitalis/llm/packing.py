@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .common import read_table, written
+from .common import read_table, sliced, written
 
 WINDOW = 2048
 END_ID = 1
 # Words whose ids a worker keeps at hand, and pieces that are packed together.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 GROUP_PIECES = 4096
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -62,19 +62,17 @@ def cut_pieces(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_id: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(vocabulary)
-        for batch in batches:
-            for k in range(0, len(batch), 500):
-                part = batch.slice(k, 500)
-                rows = []
-                for doc_id, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True):
-                    ids += end
-                    total = len(ids) // 4
-                    for start in range(0, total, window):
-                        piece = ids[4 * start : 4 * (start + window)]
-                        rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total))
-                columns = zip(*rows, strict=True)
-                names = [field.split()[0] for field in PIECES.split(", ")]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+        for batch in sliced(batches, 500):
+            rows = []
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist()), strict=True):
+                ids += end
+                total = len(ids) // 4
+                for start in range(0, total, window):
+                    piece = ids[4 * start : 4 * (start + window)]
+                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total))
+            columns = zip(*rows, strict=True)
+            names = [field.split()[0] for field in PIECES.split(", ")]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).mapInArrow(run, PIECES)
 

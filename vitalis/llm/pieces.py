@@ -13,9 +13,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import pack_array, read_table, unpack_array, written
+from .common import pack_array, read_table, sliced, unpack_array, written
 
 BLANK = "▁"
+BLOCK_TEXTS = 5000
 STEP = 1 << 20
 # No part of a word that is encoded as a whole is longer than this many bytes.
 LONGEST_PART = 4096
@@ -178,14 +179,12 @@ def _shortened(starts: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 def _gather_blocks(docs: DataFrame, cuts: np.ndarray) -> DataFrame:
-    """Texts as numbers of the distinct parts that they consist of, one block for each batch of texts."""
+    """Texts as numbers of the distinct parts that they consist of, in blocks of ``BLOCK_TEXTS`` texts at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(sliced(batches, BLOCK_TEXTS)):
             texts = pc.replace_substring(pc.fill_null(batch.column(1), ""), BLANK, " ")
             texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
-            if not len(texts):
-                continue
             ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))])
             data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: ends[-1]]
             begins = np.zeros(len(data), bool)
@@ -264,7 +263,7 @@ def decode_texts(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = pa.array(table, pa.binary())
-        for batch in batches:
+        for batch in sliced(batches, 500):
             ids = pc.fill_null(batch["ids"], pa.scalar([], batch["ids"].type))
             ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int32)
             texts = pc.binary_join(pa.ListArray.from_arrays(ends, spelled.take(ids.flatten())), b"")

@@ -134,7 +134,8 @@ def quality_verdicts(docs: DataFrame, keep_documents: bool = False) -> DataFrame
     for m in ROOM:
         within = within & (F.col(m) <= F.coalesce(f"{m}_limit", F.lit(float("inf"))))
     same = [F.col(g).eqNullSafe(F.col(f"group_{g}")) for g in GROUP]
-    return measured.join(_limits(measured), same, "left").select(
+    # Written first: where the groups are few, their known size lets the documents stay where they are.
+    return measured.join(written(_limits(measured), "quality"), same, "left").select(
         *(["document"] if keep_documents else []),
         "document.doc_id",
         "n_words",

@@ -16,14 +16,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from vitalis.session import run_folder
 
-from .common import pack_array, read_table, unpack_array, utf8, written
+from .common import pack_array, read_table, sliced, unpack_array, utf8, written
 from .suffix_array import repeated_windows
 
 WINDOW = 50
 GRAM = 24
 STEP = 1 << 20
-BLOCK_BYTES = 24 << 20
-RANGE_KEYS = 2_000_000
+BLOCK_BYTES = 12 << 20
+RANGE_KEYS = 1_000_000
 BUCKET_BYTES = 4 << 20
 SORT_BYTES = 1 << 16  # sorted at once, small enough for the processor's cache
 KEY_BYTES = 6
@@ -80,13 +80,12 @@ def _store_blocks(docs: DataFrame, folder: str) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}.parquet"]), pa.array([size], pa.int64())], ["block", "bytes"])
 
         store.create_dir(base, recursive=True)
-        for batch in batches:
-            for k in range(0, len(batch), 1000):
-                held.append(batch.slice(k, 1000))
-                size += held[-1].column(1).nbytes
-                if size >= BLOCK_BYTES:
-                    yield block()
-                    held, size = [], 0
+        for batch in sliced(batches, 500):
+            held.append(batch)
+            size += batch.column(1).nbytes
+            if size >= BLOCK_BYTES:
+                yield block()
+                held, size = [], 0
         if held:
             yield block()
 

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table, utf8, written
+from .common import read_table, sliced, utf8, written
 from .components import connected_components
 
 SHINGLE_WORDS = 3
@@ -45,7 +45,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """(``doc_id``, ``bits``): every document's fingerprint as a signed 64-bit integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 500):
             made = [fingerprint(x, shingle_words) for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.array(made, np.uint64).view(np.int64))], ["doc_id", "bits"]

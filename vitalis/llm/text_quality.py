@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import fold, labelled_sample, read_table, utf8
+from .common import fold, labelled_sample, read_table, sliced, utf8
 
 FOLDS, HELD_OUT = 5, 0
 PER_LABEL = 1500
@@ -168,7 +168,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL)
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 1000):
             made = [line_features(text or b"") for text in batch["text"].to_pylist()]
             parts = [pa.array([x[k].tobytes() for x in made], pa.binary()) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], *parts], ["doc_id", "label", "own", "sizes"])
@@ -193,10 +193,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                made = model.scores([line_features(text) for text in batch.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made)], ["doc_id", "score"])
+        for batch in sliced(batches, 2000):
+            made = model.scores([line_features(text) for text in batch.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made)], ["doc_id", "score"])
 
     return docs.select("doc_id", utf8(F.col("text"))).mapInArrow(run, "doc_id long, score double")
 
