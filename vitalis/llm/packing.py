@@ -19,8 +19,9 @@ from .common import read_table, sliced, written
 WINDOW = 2048
 END_ID = 1
 # Words whose ids a worker keeps at hand, and pieces that are packed together.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 600_000
 GROUP_PIECES = 4096
+ENDS = (",", ".")
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -33,6 +34,7 @@ def _encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
     ids are those of its parts between blanks.  Each part is looked up; only
     parts not seen before go through the tokenizer.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own already
     tokenizer = Tokenizer.from_str(vocabulary)
     blank = re.compile(r"[ \t\n\r]")
     known: dict[str, bytes] = {}
@@ -41,11 +43,15 @@ def _encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
         if len(known) > CACHED_WORDS:
             known.clear()
         parts = [blank.split(text) for text in texts]
-        new = list(set().union(*parts).difference(known))
+        missing = set().union(*parts).difference(known)
+        # The tokenizer never joins a letter and the mark behind it, so words are looked up without one.
+        marked = [x for x in missing if x[-1:] in ENDS and x[:-1].isalpha()]
+        new = list(missing.difference(marked).union(x[:-1] for x in marked).union(ENDS).difference(known))
         for k in range(0, len(new), 10_000):
             part = new[k : k + 10_000]
             made = tokenizer.encode_batch_fast(part, add_special_tokens=False)
             known.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in made), strict=True))
+        known.update((x, known[x[:-1]] + known[x[-1]]) for x in marked)
         return [b"".join(map(known.__getitem__, words)) for words in parts]
 
     return encode
