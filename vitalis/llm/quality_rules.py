@@ -83,7 +83,8 @@ def _limits(measured: DataFrame) -> DataFrame:
     groups = measured.groupBy(*GROUP).agg(
         F.lit(0).alias("everything"), F.count("*").alias("n"), *(F.kll_sketch_agg_double(m, SKETCH_K).alias(m) for m in ROOM)
     )
-    chosen = groups
+    # One row for each language and source, written so that the levels below don't read the documents again.
+    groups = chosen = written(groups, "quality")
     for wider in ("lang", "everything"):
         merged = groups.groupBy(F.col(wider).alias(f"_{wider}")).agg(
             F.sum("n").alias(f"n_{wider}"), *(F.kll_merge_agg_double(m, SKETCH_K).alias(f"{m}_{wider}") for m in ROOM)
