@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
-import re
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,41 +19,89 @@ from .common import read_table, sliced, written
 
 WINDOW = 2048
 END_ID = 1
-# Words whose ids a worker keeps at hand, and pieces that are packed together.
-CACHED_WORDS = 600_000
+# Parts of words whose ids a worker keeps at hand, and pieces that are packed together.
+CACHED_PARTS = 600_000
 GROUP_PIECES = 4096
-ENDS = (",", ".")
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
+# Kinds of bytes: 1 blank, 2 letter, 3 mark that always begins a token behind a letter, 0 all others.
+# A ' may open a suffix, and a | may end a special token.
+BLANKS = b" \t\n\r"
+MARKS = string.punctuation.encode().translate(None, b"'|")
+KINDS = bytes(1 if k in BLANKS else 3 if k in MARKS else 2 if chr(k) in string.ascii_letters else 0 for k in range(256))
+SPACED = bytes.maketrans(BLANKS, b"    ")
+SMALL = bytes(range(256)).lower().translate(SPACED)
+
+
+def _parts(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """Parts of the texts that the tokenizer never joins ids across, and the number of parts before each text's end.
+
+    A part begins at a blank, which becomes a space, or at a mark behind a letter.
+    Letters A-Z become small ones, as in the tokenizer, but for those that a
+    combining accent follows: some accents only merge with a small letter.  Texts
+    with "<|" keep all letters, since special tokens are told by their case.
+    """
+    texts = pc.binary_join_element_wise("", texts, " ")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    data = texts.buffers()[2].to_pybytes()[: ends[-1]]
+    kinds = np.frombuffer(data.translate(KINDS), np.uint8)
+    begins = kinds == 1
+    begins[1:] |= (kinds[1:] == 3) & (kinds[:-1] == 2)
+    if b"<|" in data:
+        data = data.translate(SPACED)
+    else:
+        given, data = np.frombuffer(data, np.uint8), np.frombuffer(bytearray(data.translate(SMALL)), np.uint8)
+        accented = np.flatnonzero((given[1:] == 0xCC) | (given[1:] == 0xCD))
+        data[accented] = given[accented]
+    starts = np.flatnonzero(begins).astype(np.int32)
+    offsets = np.append(starts, np.int32(len(data)))
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)), np.searchsorted(starts, ends)
+
 
 @lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
+def _encoder(vocabulary: str) -> Callable[[pa.StringArray], list[bytes]]:
     """Function from texts to their ids as little-endian 32-bit integers.
 
-    The tokenizer drops white space and never joins ids across it, so a text's
-    ids are those of its parts between blanks.  Each part is looked up; only
-    parts not seen before go through the tokenizer.
+    Each distinct part of a batch is looked up; only parts not seen before go
+    through the tokenizer.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own already
     tokenizer = Tokenizer.from_str(vocabulary)
-    blank = re.compile(r"[ \t\n\r]")
+    last = np.zeros(tokenizer.get_vocab_size(), bool)  # ids that end a word
+    last[[number for piece, number in tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
     known: dict[str, bytes] = {}
 
-    def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > CACHED_WORDS:
+    def tokenized(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(parts: list[str]) -> None:
+        words = [x for x in parts if x[1:].isalpha() and x[0] == " "]
+        others = list(set(parts).difference(words))
+        for k in range(0, len(words), 500):
+            some = words[k : k + 500]
+            (ids,) = tokenized(["".join(some)])  # one call for many words costs half as much
+            ends = 4 * (np.flatnonzero(last[ids]) + 1)
+            if len(ends) == len(some):
+                data, ends = ids.tobytes(), ends.tolist()
+                known.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+            else:  # a letter that the tokenizer takes apart
+                others += some
+        for k in range(0, len(others), 10_000):
+            some = others[k : k + 10_000]
+            known.update(zip(some, (ids.tobytes() for ids in tokenized(some)), strict=True))
+
+    def encode(texts: pa.StringArray) -> list[bytes]:
+        if len(known) > CACHED_PARTS:
             known.clear()
-        parts = [blank.split(text) for text in texts]
-        missing = set().union(*parts).difference(known)
-        # The tokenizer never joins a letter and the mark behind it, so words are looked up without one.
-        marked = [x for x in missing if x[-1:] in ENDS and x[:-1].isalpha()]
-        new = list(missing.difference(marked).union(x[:-1] for x in marked).union(ENDS).difference(known))
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
-            made = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            known.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in made), strict=True))
-        known.update((x, known[x[:-1]] + known[x[-1]]) for x in marked)
-        return [b"".join(map(known.__getitem__, words)) for words in parts]
+        parts, ends = _parts(texts)
+        parts = parts.dictionary_encode()
+        distinct = parts.dictionary.to_pylist()
+        learn([x for x in distinct if x not in known])
+        found = pa.array([known[x] for x in distinct], pa.binary()).take(parts.indices)
+        offsets = np.frombuffer(found.buffers()[1], np.int32)[np.append(0, ends)].tolist()
+        data = memoryview(found.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(offsets, offsets[1:], strict=False)]
 
     return encode
 
@@ -68,9 +117,9 @@ def cut_pieces(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_id: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(vocabulary)
-        for batch in sliced(batches, 500):
+        for batch in sliced(batches, 3000):
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist()), strict=True):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1)), strict=True):
                 ids += end
                 total = len(ids) // 4
                 for start in range(0, total, window):
