@@ -47,6 +47,16 @@ def test_ewma_first_date_after_through_gives_nothing(spark):
     assert ewma(df, ["subject_id"], "TSS", {"CTL": 42}, through=dt.date(2024, 4, 1), fill=0.0).count() == 0
 
 
+def test_ewma_carries_state_over_batches(spark):
+    """A history longer than an Arrow batch gives the same loads as a loop."""
+    days = spark.sql("select 1L subject_id, date_add(date'1950-01-01', cast(id as int)) date, double(id % 97) TSS from range(25000)")
+    got = [r.CTL for r in ewma(days, ["subject_id"], "TSS", {"CTL": 42}).orderBy("date").collect()]
+    k, want = decay(42), [0.0]
+    for i in range(1, 25000):
+        want.append(want[-1] * k + (i % 97) * (1 - k))
+    assert got == want
+
+
 def _readings(seed=3, n=300):
     rnd = random.Random(seed)
     rows = []

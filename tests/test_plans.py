@@ -26,7 +26,7 @@ def test_plan_shape(spark, data_dir, name):
 
 
 def test_scans_are_pruned(spark, data_dir):
-    df = JOBS["training_load_daily"](spark, os.path.join(data_dir, "sf0.001"))
+    df = JOBS["tsb_jumps"](spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "activity_docs" in line]
     assert scans

@@ -31,7 +31,12 @@ K = "subject_id"
 def wake_times(sleep_docs: DataFrame) -> DataFrame:
     """Per person and local wake date, the earliest local end of a non-nap sleep (any score state)."""
     latest = latest_by(sleep_docs.select("id", "subject_id", "end", "timezone_offset", "nap", "landed_at"), ["id"], ["landed_at"])
-    ends = latest.filter(~F.col("nap")).select(K, localize(F.col("end"), F.col("timezone_offset")).alias("wake"))
+    return first_wakes(latest.select(K, "nap", localize(F.col("end"), F.col("timezone_offset")).alias("local_end")))
+
+
+def first_wakes(sessions: DataFrame) -> DataFrame:
+    """Wake times (see :func:`wake_times`) from a sessions table."""
+    ends = sessions.filter(~F.col("nap")).select(K, F.col("local_end").alias("wake"))
     return ends.filter(F.col("wake").isNotNull()).groupBy(K, F.to_date("wake").alias("date")).agg(F.min("wake").alias("wake"))
 
 
@@ -50,7 +55,12 @@ def build_glucose_daily(readings: DataFrame, sleep_docs: DataFrame) -> DataFrame
 
     Days without a wake time, or without a reading after it, give no row.
     """
-    after = readings.join(wake_times(sleep_docs), [K, "date"], "inner").filter(F.col("datetime") >= F.col("wake"))
+    return glucose_after_waking(readings, wake_times(sleep_docs))
+
+
+def glucose_after_waking(readings: DataFrame, wakes: DataFrame) -> DataFrame:
+    """Daily statistics (see :func:`build_glucose_daily`) from readings and wake times."""
+    after = readings.join(wakes, [K, "date"], "inner").filter(F.col("datetime") >= F.col("wake"))
     return after.groupBy(K, "date").agg(
         F.avg("glucose").alias("mean_glucose"),
         F.stddev_samp("glucose").alias("std_glucose"),

@@ -26,9 +26,13 @@ def main_sleeps(sessions: DataFrame) -> DataFrame:
 
 def build_sleep_recovery(sleep_docs: DataFrame, recovery_docs: DataFrame) -> DataFrame:
     """One main sleep per person and date (the latest start), with its recovery scores left-joined."""
-    sessions = main_sleeps(shape_sleep(latest_sleep_docs(sleep_docs)))
-    nightly = latest_by(sessions, [K, "date"], ["local_start", "id"])
-    recovery = recovery_scores(recovery_docs).select(
+    return sleep_recovery_from_tables(shape_sleep(latest_sleep_docs(sleep_docs)), recovery_scores(recovery_docs))
+
+
+def sleep_recovery_from_tables(sessions: DataFrame, recovery: DataFrame) -> DataFrame:
+    """Daily sleep and recovery from a sessions table and a recovery table (see :func:`build_sleep_recovery`)."""
+    nightly = latest_by(main_sleeps(sessions), [K, "date"], ["local_start", "id"])
+    recovery = recovery.select(
         "sleep_id", "recovery_score", "resting_hr", "hrv", "spo2", "skin_temp"
     )
     joined = nightly.withColumnRenamed("id", "sleep_id").join(recovery, "sleep_id", "left")

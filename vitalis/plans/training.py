@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,13 @@ from ..rules import (
     TRAIL_TYPE,
     TSB_JUMP,
 )
+from ..session import materialize
 from ..sources.activity import latest_workouts, workout_date, workout_type
 from ..sources.landed import Landed
 from .common import SNAPSHOT_AS_OF
 
 K = "subject_id"
+log = logging.getLogger(__name__)
 FEATURE_COLUMNS = [
     "subject_id", "date", "types", "category", "is_trail", "tss", "training_load",
     "duration", "aerobic_te", "anaerobic_te", "avg_hr", "max_hr",
@@ -183,11 +186,15 @@ class TrainingLoadError(ValueError):
     """The training-load table has negative loads."""
 
 
+def has_errors(findings: DataFrame) -> bool:
+    """Whether any finding of the audit is an error."""
+    return not findings.filter(F.col("severity") == "error").isEmpty()
+
+
 def validate_training_load(load: DataFrame) -> DataFrame:
-    """Run the audit; raise when any person has an error finding, else return the findings."""
-    findings = audit_training_load(load).cache()
-    bad = findings.filter(F.col("severity") == "error").limit(1).count()
-    if bad:
+    """Run the audit and write its findings once; raise when any is an error, else return them."""
+    findings = materialize(audit_training_load(load), "training_findings")
+    if has_errors(findings):
         raise TrainingLoadError("training load has negative TSS, CTL or ATL")
     return findings
 
@@ -199,16 +206,21 @@ def daily_training_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_load_daily_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-    return build_training_load(Landed(spark, root).activity_docs, as_of)
+    """The training-load table, written once and validated; warnings go to the log."""
+    load = materialize(build_training_load(Landed(spark, root).activity_docs, as_of), "training_load")
+    warnings = validate_training_load(load).groupBy("check").agg(F.sum("n").alias("n"), F.count("*").alias("people"))
+    for row in warnings.collect():  # one row per check
+        log.warning("training load: %s %d times for %d people", row.check, row.n, row.people)
+    return load
 
 
 def training_load_audit_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-    return audit_training_load(training_load_daily_job(spark, root, as_of))
+    """Findings of the audit; the run fails when any is an error."""
+    return validate_training_load(build_training_load(Landed(spark, root).activity_docs, as_of))
 
 
 def tsb_jumps_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-    return tsb_jumps(training_load_daily_job(spark, root, as_of))
-
+    return tsb_jumps(build_training_load(Landed(spark, root).activity_docs, as_of))
 
 
 def activity_records_job(spark: SparkSession, root: str) -> DataFrame:
