@@ -221,6 +221,20 @@ def test_packing_round_trip(docs):
     assert packing.pack_documents(_empty(docs), vocabulary).count() == 0
 
 
+def test_ids_equal_the_tokenizer_for_odd_texts():
+    """Made-up texts of accents, marks, special tokens in any case, blanks and letters that the tokenizer takes apart."""
+    vocabulary = packing.read_vocabulary()
+    parts = ["a", "B", "H", "T", "'s", "'S", "'", "|", "<|endoftext|>", "<|endofTEXT|>", "<|", " ", "\n", "\t", "\x0b", "\u00a0", ",", "!",
+             "12", "É", "İ", "Σ", "\u0331", "\u030c", "\u0338", "ß", "日本", "\ufb2a", "ﬀ", "😀", "\u200d", "=", "\x00"]
+    plain = [x for x in parts if "|" not in x]
+    rnd = random.Random(5)
+    for some in (parts, plain):
+        texts = ["", *("".join(rnd.choices(some, k=rnd.randint(0, 12))) for _ in range(5000))]
+        ids = packing.Tokenizer.from_str(vocabulary).encode_batch(texts, add_special_tokens=False)
+        got = packing._encoder(vocabulary)(packing.pa.array(texts))
+        assert got == [np.array(x.ids, "<u4").tobytes() for x in ids]
+
+
 def test_best_fit_takes_the_tightest_room():
     pick = random.Random(4)
     lengths = sorted((pick.randint(1, 64) for _ in range(300)), reverse=True)
