@@ -20,7 +20,7 @@ from .common import read_table, sliced, written
 WINDOW = 2048
 END_ID = 1
 # Parts of words whose ids a worker keeps at hand, and pieces that are packed together.
-CACHED_PARTS = 600_000
+CACHED_PARTS = 400_000
 GROUP_PIECES = 4096
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -117,7 +117,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_id: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(vocabulary)
-        for batch in sliced(batches, 3000):
+        for batch in sliced(batches, 500):
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1)), strict=True):
                 ids += end
