@@ -65,7 +65,7 @@ def test_repeated_windows_equal_search():
             assert list(found) == [any(text[p : p + 50] in t for t in earlier) for p in range(max(0, len(text) - 49))]
 
 
-def test_repeats_are_removed_to_the_byte(docs):
+def _check_repeats(docs):
     rows = [(k if k is not None else 1 << 62, text.encode()) for k, text in _rows(docs)]
     expected = collections.Counter()
     for k, text in rows:
@@ -78,11 +78,40 @@ def test_repeats_are_removed_to_the_byte(docs):
         runs = len([x for x in bytes(cover).split(b"\0") if x])
         expected[(None if k == 1 << 62 else k, len(text), sum(cover), runs, hashlib.sha256(kept).hexdigest())] += 1
     assert collections.Counter(map(tuple, repeats.remove_repeats(docs, summary=True).collect())) == expected
+
+
+def test_repeats_are_removed_to_the_byte(docs):
+    _check_repeats(docs)
     cut = repeats.remove_repeats(docs)
     assert cut.columns[0] == "doc_id" and sorted(cut.columns) == sorted(docs.columns) and cut.count() == docs.count()
     assert repeats.remove_repeats(_empty(docs)).count() == 0
 
 
+def test_passage_of_many_documents_is_split(spark, monkeypatch):
+    """All documents share a made-up passage between words of their own; no task may get all its copies."""
+    limit, find = 3000, repeats._find_repeats
+
+    def bounded(table):
+        sizes = collections.Counter()
+        for source, text in zip(table["source"].to_pylist(), table["text"].to_pylist(), strict=True):
+            sizes[source] += len(text)
+        assert max(sizes.values()) <= limit
+        return find(table)
+
+    monkeypatch.setattr(repeats, "LARGE_BYTES", limit, raising=False)
+    monkeypatch.setattr(repeats, "SLICE_BYTES", limit, raising=False)
+    monkeypatch.setattr(repeats, "_find_repeats", bounded)
+    pick = random.Random(7)
+
+    def words(n):
+        return " ".join(str(pick.randrange(10**6)) for _ in range(n))
+
+    passage, other = words(30), words(12)
+    texts = [f"{words(20)} {passage} {words(k % 9)}{f' {other} ' * (k % 20 == 3)}{passage[:60] * (k % 3)}" for k in range(60)]
+    docs = spark.createDataFrame([(k // 2 * 2, text) for k, text in enumerate(texts)], "doc_id long, text string").repartition(4)
+    _check_repeats(docs)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3), (200, 201), (201, 200)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

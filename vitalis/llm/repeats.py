@@ -25,6 +25,8 @@ STEP = 1 << 20
 BLOCK_BYTES = 12 << 20
 RANGE_KEYS = 1_000_000
 BUCKET_BYTES = 4 << 20
+LARGE_BYTES = 1 << 20  # stretches of one first document that are more than this are compared by window
+SLICE_BYTES = 2 << 20
 SORT_BYTES = 1 << 16  # sorted at once, small enough for the processor's cache
 KEY_BYTES = 6
 LAST_ID = np.iinfo(np.int64).max  # stands for a missing id: later than any other
@@ -150,14 +152,17 @@ def _first_owners(table: pa.Table) -> pa.Table:
 
 
 SUMMARY = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-PIECES = "block string, number int, source long, owner long, text binary, places binary"
+PIECES = "block string, slice int, source long, owner long, text binary, places binary"
+
+REPEATS = "block string, owner long, places binary, size long, ranges binary"
 
 
 def _cut_pieces(table: pa.Table) -> pa.Table:
     """The stretches of a block's texts that other documents may share, each distinct one once.
 
     Neighbouring runs with the same first document make one piece.  ``places`` has
-    the number of the text and the offset for every occurrence.
+    the number of the text and the offset for every occurrence.  Pieces are dealt into
+    slices of some megabytes.
     """
     path = table["block"][0].as_py()
     _, ids, texts = _read_block(path, ["doc_id", "text"])
@@ -176,9 +181,10 @@ def _cut_pieces(table: pa.Table) -> pa.Table:
         inside = after < len(own) and document[after] == k
         begin, end = int(starts[head]), int(starts[after]) + WINDOW - 1 if inside else len(texts[k])
         pieces.setdefault((int(own[head]), texts[k][begin:end]), []).append((k, begin))
+    before = np.cumsum([0, *(len(text) for _, text in pieces)]).tolist()
     rows = [
-        (path, n, source, int(min(ids[k] for k, _ in places)), text, np.array(places, "<i8").tobytes())
-        for n, ((source, text), places) in enumerate(pieces.items())
+        (path, begin // SLICE_BYTES, source, int(min(ids[k] for k, _ in places)), text, np.array(places, "<i8").tobytes())
+        for begin, ((source, text), places) in zip(before, pieces.items(), strict=False)
     ]
     names = [field.split()[0] for field in PIECES.split(", ")]
     types = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
@@ -223,6 +229,100 @@ def _find_repeats(table: pa.Table) -> pa.Table:
     )
 
 
+class _Windows:
+    """The windows of some pieces by 128-bit hash: the distinct ones in order, and the smallest owner of each."""
+
+    def __init__(self, pieces: pa.Table) -> None:
+        texts = pieces["text"].to_pylist()
+        lengths = np.array([len(text) for text in texts])
+        self.counts = lengths - WINDOW + 1
+        self.owners = np.repeat(pieces["owner"].to_numpy(), self.counts)
+        skipped = np.arange(len(texts)) * (WINDOW - 1)  # windows that lie across two pieces
+        at = np.arange(len(self.owners)) + np.repeat(skipped, self.counts)
+        joined = b"".join(texts)
+        eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+        high, low = (self._hashes(eights, np.uint64(x))[at] for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+        self.order, self.heads = _grouped(high, low)
+        first = self.order[self.heads]
+        self.high, self.low = high[first], low[first]
+        self.least = np.minimum.reduceat(self.owners[self.order], self.heads)
+
+    @staticmethod
+    def _hashes(eights: np.ndarray, factor: np.uint64) -> np.ndarray:
+        count = len(eights) + 8 - WINDOW
+        key = np.zeros(count, np.uint64)
+        for offset in (*range(0, WINDOW - 8, 8), WINDOW - 8):
+            key ^= eights[offset : offset + count]
+            key *= factor
+            key ^= key >> np.uint64(29)
+        key *= np.uint64(0x9E3779B97F4A7C15)
+        return key ^ (key >> np.uint64(32))
+
+    def covered(self, least: np.ndarray) -> list[np.ndarray]:
+        """Ranges of each piece under windows whose smallest owner, given for the distinct ones, is before its own."""
+        found = np.empty(len(self.order), bool)
+        found[self.order] = np.repeat(least, np.diff(np.append(self.heads, len(self.order)))) < self.owners[self.order]
+        return [_covered(marks) for marks in np.split(found, np.cumsum(self.counts)[:-1])]
+
+
+def _grouped(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that has equal keys side by side, and the places in it where another key begins."""
+    for sort in (lambda: np.argsort(high), lambda: np.lexsort((low, high))):
+        order = sort()
+        other = high[order][1:] != high[order][:-1]
+        unlike = low[order][1:] != low[order][:-1]
+        if not (unlike & ~other).any():  # else the lower halves must be sorted as well
+            break
+    return order, np.flatnonzero(np.concatenate([[True], other | unlike]))
+
+
+def _ask_windows(pieces: pa.Table, ranges: int) -> pa.Table:
+    """For each key range, the distinct windows of a slice with their smallest owners."""
+    own = _Windows(pieces)
+    edges = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
+    cuts = [0, *np.searchsorted(own.high, edges).tolist(), len(own.high)]
+    used = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+    columns = {name: pa.array([pack_array(x[part]) for _, part in used], pa.binary()) for name, x in
+               (("high", own.high), ("low", own.low), ("least", own.least))}
+    keys = {name: pa.array([pieces[name][0].as_py()] * len(used), pieces[name].type) for name in ("block", "slice")}
+    return pa.table({**keys, "part": pa.array([k for k, _ in used], pa.int32()), **columns})
+
+
+def _least_owners(table: pa.Table) -> pa.Table:
+    """For each window asked for, the smallest owner that any slice has."""
+    packed = [[unpack_array(x, kind) for x in table[name].to_pylist()] for name, kind in (("high", "<u8"), ("low", "<u8"), ("least", "<i8"))]
+    high, low, owners = map(np.concatenate, packed)
+    order, heads = _grouped(high, low)
+    least = np.empty(len(order), np.int64)
+    least[order] = np.repeat(np.minimum.reduceat(owners[order], heads), np.diff(np.append(heads, len(order))))
+    parts = np.split(least, np.cumsum([len(x) for x in packed[0]])[:-1])
+    return table.select(["block", "slice", "part"]).append_column("least", pa.array([pack_array(x) for x in parts], pa.binary()))
+
+
+def _mark_windows(pieces: pa.Table, found: pa.Table) -> pa.Table:
+    """Ranges of a slice's pieces that a smaller document has."""
+    least = np.concatenate([unpack_array(x, "<i8") for x in found.sort_by("part")["least"].to_pylist()])
+    ranges = [x.astype("<i8").tobytes() for x in _Windows(pieces).covered(least)]
+    sizes = pa.array([len(text) for text in pieces["text"].to_pylist()], pa.int64())
+    return pieces.select(["block", "owner", "places"]).append_column("size", sizes).append_column("ranges", pa.array(ranges, pa.binary()))
+
+
+def _compare_windows(pieces: DataFrame, size: int) -> DataFrame:
+    """What :func:`_find_repeats` finds, for pieces of any number that share a first document.
+
+    A passage that many documents have brings a piece of each, with some bytes of its
+    own surroundings.  Their windows are dealt out by hash, so no task has more than
+    some millions, and a window comes once from each slice, however frequent it is.
+    """
+    ranges = -(-size // SLICE_BYTES)
+    pieces = pieces.select("block", "slice", "owner", "text", "places")
+    asked = pieces.groupBy("block", "slice").applyInArrow(
+        lambda own: _ask_windows(own, ranges), "block string, slice int, part int, high binary, low binary, least binary"
+    )
+    found = asked.groupBy("part").applyInArrow(_least_owners, "block string, slice int, part int, least binary")
+    return pieces.groupBy("block", "slice").cogroup(found.groupBy("block", "slice")).applyInArrow(_mark_windows, REPEATS)
+
+
 def _remove(blocks: pa.Table, repeats: pa.Table, summary: bool) -> pa.Table:
     """A block's texts without the bytes that repeat."""
     table, numbers, texts = _read_block(blocks["block"][0].as_py())
@@ -274,7 +374,8 @@ def remove_repeats(docs: DataFrame, summary: bool = False) -> DataFrame:
     Texts are stored in blocks once.  Every block asks, for one hash in some fourteen
     bytes, which document is the first to have it and whether another one does.  The
     stretches under shared hashes meet the others of the same first document, where
-    a suffix array finds the strings that repeat.
+    a suffix array finds the strings that repeat.  Where these are too many for one
+    task, their windows are compared by 128-bit hash instead, spread over all tasks.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "repeats")
@@ -287,11 +388,19 @@ def remove_repeats(docs: DataFrame, summary: bool = False) -> DataFrame:
     )
     sources = asked.groupBy("part").applyInArrow(_first_owners, "block string, part int, sources binary")
     pieces = written(sources.groupBy("block").applyInArrow(_cut_pieces, PIECES), "repeats", compression="zstd")
-    buckets = max(1, -(-(pieces.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_BYTES))
+    large = F.col("size") > LARGE_BYTES
+    # The list has one first document at most for every LARGE_BYTES of text.
+    usual, many, sources = pieces.groupBy("source").agg(F.sum(F.length("text")).alias("size")).agg(
+        F.sum(F.when(~large, F.col("size"))), F.sum(F.when(large, F.col("size"))), F.collect_list(F.when(large, F.col("source")))
+    ).first()
+    buckets = max(1, -(-(usual or 0) // BUCKET_BYTES))
     repeats = (
-        pieces.groupBy(F.pmod(F.xxhash64("source"), F.lit(buckets)).alias("bucket"))
-        .applyInArrow(_find_repeats, "block string, owner long, places binary, size long, ranges binary")
+        pieces.where(~F.col("source").isin(sources))
+        .groupBy(F.pmod(F.xxhash64("source"), F.lit(buckets)).alias("bucket"))
+        .applyInArrow(_find_repeats, REPEATS)
     )
+    if sources:
+        repeats = repeats.union(_compare_windows(pieces.where(F.col("source").isin(sources)), many))
     rest = [f for f in docs.schema if f.name not in ("doc_id", "text")]
     schema = SUMMARY if summary else StructType([docs.schema["doc_id"], StructField("text", StringType()), *rest])
     return (
