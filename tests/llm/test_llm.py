@@ -295,6 +295,14 @@ def test_language_model_counts_and_mixture(docs):
     assert language_model.score_texts(_empty(named)).count() == 0
 
 
+def test_scores_do_not_depend_on_the_split(docs):
+    named = docs.select("doc_id", "text", (F.coalesce("doc_id", F.lit(0)) % 5 == 0).alias("held_out"))
+    one, many = (
+        {(r.doc_id, r.n_tokens): r.score for r in language_model.score_texts(named.repartition(n, "text")).collect()} for n in (1, 20)
+    )
+    assert one == pytest.approx(many)
+
+
 def test_web_archives_round_trip(spark, tmp_path):
     html = [None, "", "<p>a</p>", "<p>a</p>", "é" * 40000, "\x1f", "b" * 10] * 3
     rows = [(k, f"http://x/{k} y" if k % 2 else None, text, 1) for k, text in enumerate(html)]

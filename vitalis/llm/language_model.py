@@ -24,9 +24,9 @@ FOLDS, HELD_OUT = 7, 2
 BLOCK_TOKENS = 2_000_000
 RANGE_KEYS = 3_000_000
 KEY_BYTES = 6
-EM_SHARE = 16
 EM_ROUNDS = 60
 CELL = 4  # cells of a quarter octave
+LEVELS = 1 << 10  # more than the cells of any estimate
 
 # The end of a text is a token that no word equals; it is also the context of a text's first word.
 END = xxhash.xxh64_intdigest(b"")
@@ -182,16 +182,16 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id``, ``text`` and ``held_out``; other columns are ignored.  A
     word's probability mixes its share after the word before it, its share of all
     tokens, and a uniform one; the mixture depends on how frequent the word before
-    is, and is learned on tokens deleted from the counts, from one block of texts
-    in ``EM_SHARE``.  Returns, per row of ``docs``, the number of tokens and known
-    tokens, the tokens learned from, the score under add-one word counts, and the
-    model's score.  A null, empty or blank text is its end alone; repeated rows score
+    is, and is learned on every counted token, each taken out of the counts first.
+    Returns, per row of ``docs``, the number of tokens and known tokens, the tokens
+    learned from, the score under add-one word counts, and the model's score.  Scores
+    do not depend on how the rows are split.  A null, empty or blank text is its end alone; repeated rows score
     alike and count as often as they occur; an empty table gives an empty result.
     """
     named = docs.select(F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)).alias("held_out"), utf8(F.col("text")).alias("text"))
     blocks = written(gather_blocks(named), "language_model")
-    trained, size, first = blocks.agg(
-        F.sum("trained"), F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)), F.min("block")
+    trained, size = blocks.agg(
+        F.sum("trained"), F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))
     ).first()
     trained = trained or 0
     ranges = 8 * max(1, -(-(size or 0) // (8 * RANGE_KEYS)))
@@ -207,13 +207,18 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def cells(row: dict, totals: list[bytes]) -> pa.Table:
         _, bucket, pair, word, counted = _estimates(row, totals, trained, 1)
-        with np.errstate(divide="ignore"):
-            levels = [np.where(x > 0, 1 + np.rint(-CELL * np.log2(x)), 0) for x in (pair, word)]
-        found, often = np.unique(np.column_stack([bucket, *levels])[counted].astype(np.int64), axis=0, return_counts=True)
-        return pa.table({"bucket": found[:, 0], "pair": found[:, 1], "word": found[:, 2], "often": often.astype(np.int64)})
+        cell = bucket[counted]
+        for estimate in (pair[counted], word[counted]):
+            level = np.zeros(len(cell), np.int64)
+            some = estimate > 0
+            level[some] = np.maximum(1 + np.rint(-CELL * np.log2(estimate[some])), 1)
+            cell = cell * LEVELS + level
+        found, often = np.unique(cell, return_counts=True)
+        return pa.table(
+            {"bucket": found // LEVELS**2, "pair": found // LEVELS % LEVELS, "word": found % LEVELS, "often": often.astype(np.int64)}
+        )
 
-    part = (F.pmod(F.xxhash64("block"), F.lit(EM_SHARE)) == 0) | (F.col("block") == F.lit(first))
-    histogram = joined(blocks.where(part), counts.where(part), cells, "bucket long, pair long, word long, often long")
+    histogram = joined(blocks, counts, cells, "bucket long, pair long, word long, often long")
     rows = histogram.groupBy("bucket", "pair", "word").agg(F.sum("often").alias("often")).collect()  # bounded by the cells
     rows.sort()
     found = np.array(rows, np.int64).reshape(-1, 4)
