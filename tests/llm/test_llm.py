@@ -347,9 +347,13 @@ def test_pieces_equal_the_library_and_decode(spark, docs):
     assert len(rows) == docs.count()
     for r in rows:
         assert r.text == texts[r.doc_id].replace("▁", " ")
-        if len(set(texts[r.doc_id])) != 1 or len(texts[r.doc_id]) < pieces.LONGEST_PART:
-            assert list(r.ids) == library.encode(texts[r.doc_id])
+        assert list(r.ids) == library.encode(texts[r.doc_id])
     assert pieces.encode_texts(_empty(docs), table).count() == 0
+    # Made-up stretches without a place where pieces never cross.
+    letters = "".join(random.Random(8).choices("acgt", k=20000))
+    long = ["-" * 9000, " " * 9000, letters, f"a {letters[:5000]}é☃{letters[:7000]} b", "=" * 4097 + "-" * 5000]
+    rows = pieces.encode_texts(spark.createDataFrame(list(enumerate(long)), "doc_id long, text string"), table).collect()
+    assert {r.doc_id: list(r.ids) for r in rows} == dict(enumerate(map(library.encode, long)))
 
 
 def test_best_path_equals_enumeration(spark):
@@ -365,6 +369,7 @@ def test_best_path_equals_enumeration(spark):
         return max((s + best(word[n:])[0], (list(scores).index(word[:n]), *best(word[n:])[1])) for s, n in options)
 
     named = spark.createDataFrame([(w, [1]) for w in words], "word string, places array<int>")
-    for r in pieces.encode_words(named, table, merges=False).collect():
-        ids = [list(scores)[k] for k in r.ids]
-        assert "".join(ids) == r.word and sum(scores[p] for p in ids) == pytest.approx(best(r.word)[0])
+    for encode in (pieces.encode_words, pieces.encode_long_words):
+        for r in encode(named, table, merges=False).collect():
+            ids = [list(scores)[k] for k in r.ids]
+            assert "".join(ids) == r.word and sum(scores[p] for p in ids) == pytest.approx(best(r.word)[0])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import os
 from collections.abc import Iterator
 
@@ -18,11 +19,11 @@ from .common import pack_array, read_table, sliced, unpack_array, written
 BLANK = "▁"
 BLOCK_TEXTS = 5000
 STEP = 1 << 20
-# No part of a word that is encoded as a whole is longer than this many bytes.
+# Parts of words of more characters than this are encoded one by one, not as joins.
 LONGEST_PART = 4096
 START_BITS, LENGTH_BITS, ID_BITS = 13, 6, 21
 NO_ID = (1 << ID_BITS) - 1
-BLOCKS = "block long, doc_ids array<long>, lengths array<int>, tokens binary, words array<string>"
+BLOCKS = "block long, doc_ids array<long>, lengths array<int>, tokens binary, words array<string>, longest int"
 
 
 def read_pieces(spark: SparkSession, folder: str | None = None, name: str = "piece_bpe_32k.model") -> DataFrame:
@@ -152,6 +153,75 @@ def encode_words(words: DataFrame, pieces: DataFrame, merges: bool = True) -> Da
     return path.select("word", "places", F.when(F.exists("path", lambda x: x["id"].isNull()), ids).otherwise(F.col("path")["id"]).alias("ids"))
 
 
+def _merged_spans(word: str, table: dict[str, tuple[float, int]]) -> list[tuple[int, int]]:
+    """(Start, end) of a word's pieces by byte-pair merges: the best pair first, of equal ones the leftmost."""
+    size = len(word)
+    ends, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    heap: list[tuple[float, int, int, int]] = []
+
+    def offer(start: int, middle: int, end: int) -> None:
+        if found := table.get(word[start:end]):
+            heapq.heappush(heap, (-found[0], start, middle, end))
+
+    for k in range(size - 1):
+        offer(k, k + 1, k + 2)
+    while heap:
+        _, start, middle, end = heapq.heappop(heap)
+        if ends[start] != middle or ends[middle] != end:
+            continue  # one of the two has been joined to another since
+        ends[start], ends[middle] = end, -1
+        if start:
+            offer(before[start], start, end)
+        if end < size:
+            before[end] = start
+            offer(start, end, ends[end])
+    return [(start, end) for start, end in enumerate(ends) if end > 0]
+
+
+def _best_spans(word: str, table: dict[str, tuple[float, int]]) -> list[tuple[int, int]]:
+    """(Start, end) of the pieces with the highest sum of scores; ties as in :func:`_viterbi`."""
+    longest, unknown = max(map(len, table)), min(score for score, _ in table.values()) - 10
+    totals, starts = [0.0], [0]
+    for end in range(1, len(word) + 1):
+        best, chosen = -float("inf"), end - 1
+        for start in range(max(0, end - longest), end):
+            found = table.get(word[start:end])
+            if found or start == end - 1:
+                total = totals[start] + (found[0] if found else unknown)
+                if total > best:
+                    best, chosen = total, start
+        totals.append(best)
+        starts.append(chosen)
+    spans, end = [], len(word)
+    while end:
+        spans.append((starts[end], end))
+        end = starts[end]
+    return spans[::-1]
+
+
+def encode_long_words(words: DataFrame, pieces: DataFrame, merges: bool = True) -> DataFrame:
+    """The same as :func:`encode_words`, for few words of any length: the time hardly grows faster than a word."""
+    rows = pieces.where("kind <> 'control'").collect()  # as many rows as the vocabulary has
+    table = {r.piece: (r.score, r.id) for r in rows if r.kind == "text"}
+    first_byte = min((r.id for r in rows if r.kind == "byte"), default=0)
+    spans = _merged_spans if merges else _best_spans
+
+    def ids(word: str) -> list[int]:
+        out: list[int] = []
+        for start, end in spans(word, table):
+            found = table.get(word[start:end])
+            out.extend([found[1]] if found else [first_byte + byte for byte in word[start:end].encode()])
+        return out
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, 100):
+            found = pa.array([ids(word) for word in batch["word"].to_pylist()], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["places"], found], ["word", "places", "ids"])
+
+    words = words.select("word", "places")
+    return words.mapInArrow(run, f"word string, places {words.dtypes[1][1]}, ids array<int>")
+
+
 def _cuts(pieces: DataFrame) -> np.ndarray:
     """For each pair of bytes, whether a text may be cut between them.
 
@@ -166,18 +236,6 @@ def _cuts(pieces: DataFrame) -> np.ndarray:
     return cuts
 
 
-def _shortened(starts: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """The starts of parts, with more of them where a part is longer than ``LONGEST_PART`` bytes."""
-    more = []
-    for k in np.flatnonzero(np.diff(np.append(starts, len(data))) > LONGEST_PART):
-        end = starts[k + 1] if k + 1 < len(starts) else len(data)
-        for cut in range(starts[k] + LONGEST_PART - 4, end, LONGEST_PART - 4):
-            while cut < end and data[cut] & 0xC0 == 0x80:
-                cut += 1
-            more.append(cut)
-    return np.unique(np.concatenate([starts, np.array(more, np.int32)])) if more else starts
-
-
 def _gather_blocks(docs: DataFrame, cuts: np.ndarray) -> DataFrame:
     """Texts as numbers of the distinct parts that they consist of, in blocks of ``BLOCK_TEXTS`` texts at most."""
 
@@ -193,8 +251,6 @@ def _gather_blocks(docs: DataFrame, cuts: np.ndarray) -> DataFrame:
                 begins[k + 1 : k + 1 + STEP] = cuts[data[k : k + len(after)], after]
             begins[ends[:-1][np.diff(ends) > 0]] = True
             starts = np.flatnonzero(begins).astype(np.int32)
-            if len(starts):
-                starts = _shortened(starts, data)
             offsets = pa.py_buffer(np.append(starts, np.int32(len(data))))
             parts = pa.StringArray.from_buffers(len(starts), offsets, pa.py_buffer(data)).dictionary_encode()
             columns = [
@@ -203,8 +259,9 @@ def _gather_blocks(docs: DataFrame, cuts: np.ndarray) -> DataFrame:
                 pa.array([np.diff(np.searchsorted(starts, ends))], pa.list_(pa.int32())),
                 pa.array([pack_array(parts.indices.to_numpy().astype("<u4"))], pa.binary()),
                 pa.ListArray.from_arrays(pa.array([0, len(parts.dictionary)], pa.int32()), parts.dictionary),
+                pa.array([np.diff(np.append(starts, len(data))).max(initial=0)], pa.int32()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "doc_ids", "lengths", "tokens", "words"])
+            yield pa.RecordBatch.from_arrays(columns, ["block", "doc_ids", "lengths", "tokens", "words", "longest"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, BLOCKS)
 
@@ -216,15 +273,20 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, merges: bool = True) -> Dat
     words go through the lattice: texts are gathered into blocks, each block's words
     are encoded with those of all others, and their ids come back to the block.
     A null or empty text has no ids; repeated rows are encoded alike; an empty
-    table gives an empty result.  Stretches of over ``LONGEST_PART`` bytes in which any
-    two neighbours may be joined, such as a line of one letter, are encoded in parts.
+    table gives an empty result.  Stretches of over ``LONGEST_PART`` characters in which
+    any two neighbours may be joined, such as a line of one letter, are encoded whole by
+    :func:`encode_long_words`.
     """
     blocks = written(_gather_blocks(docs, _cuts(pieces)), "pieces", compression="zstd")
-    words = blocks.select("block", F.posexplode("words").alias("number", "word"))
-    distinct = words.groupBy(F.translate("word", " ", BLANK).alias("word")).agg(
-        F.collect_list(F.struct("block", "number")).alias("places")
-    )
-    encoded = encode_words(distinct, pieces, merges).select(F.inline("places"), "ids")
+    long = F.length("word") > LONGEST_PART
+
+    def distinct(blocks: DataFrame, chosen: Column) -> DataFrame:
+        words = blocks.select("block", F.posexplode("words").alias("number", "word")).where(chosen)
+        return words.groupBy(F.translate("word", " ", BLANK).alias("word")).agg(F.collect_list(F.struct("block", "number")).alias("places"))
+
+    rare = distinct(blocks.where(F.col("longest") > LONGEST_PART), long)
+    encoded = encode_words(distinct(blocks, ~long), pieces, merges).union(encode_long_words(rare, pieces, merges))
+    encoded = encoded.select(F.inline("places"), "ids")
 
     def run(own: pa.Table, found: pa.Table) -> pa.Table:
         row = own.to_pylist()[0]
