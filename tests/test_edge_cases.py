@@ -12,6 +12,7 @@ from vitalis.operators.recurrence import ewma
 from vitalis.operators.refresh import refresh_lookback
 from vitalis.operators.regression import fit_groups, group_moments
 from vitalis.operators.windows import asof_nearest, carry_forward, forward_max
+from vitalis.plans.detail import glucose_trace
 from vitalis.plans.glucose import build_glucose_daily
 from vitalis.plans.reports import overview_cards, overview_weekly_trends, scorecard_wide
 from vitalis.plans.training import categorize, stress_score, trail_flag
@@ -57,6 +58,19 @@ def test_vo2max_carry(spark):
     assert got == [48.0, 50.0, 50.0, 50.0, 52.0]
 
 
+def test_glucose_trace_has_every_minute(spark):
+    def at(hour, minute, second=0):
+        return dt.datetime(2024, 5, 1, hour, minute, second)
+
+    rows = [(1, 1, at(9, 5, 40), 130.0), (2, 1, at(9, 5, 10), 90.0), (3, 1, at(8, 0), 100.0), (4, 1, at(23, 59, 59), 130.0), (5, 2, at(8, 0), 80.0)]
+    df = spark.createDataFrame(rows, "seq long, subject_id long, datetime timestamp, glucose double")
+    traces = glucose_trace(df).withColumn("glucose_trace", F.transform("glucose_trace", lambda x: x.withField("minute", F.date_format(x["minute"], "HH:mm"))))
+    got = {r.subject_id: r for r in traces.withColumn("peak_time", F.date_format("peak_time", "HH:mm:ss")).collect()}
+    assert [tuple(x) for x in got[1].glucose_trace] == [("08:00", 100.0, 100.0, 1), ("09:05", 90.0, 130.0, 2), ("23:59", 130.0, 130.0, 1)]
+    assert (got[1].n_readings, got[1].peak_glucose, got[1].peak_time) == (4, 130.0, "09:05:40")
+    assert [tuple(x) for x in got[2].glucose_trace] == [("08:00", 80.0, 80.0, 1)]
+
+
 def test_two_hour_peak_and_nearest_reading(spark):
     t = dt.datetime(2024, 5, 1)
     readings = spark.createDataFrame(

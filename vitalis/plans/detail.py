@@ -1,4 +1,4 @@
-"""Per person-day detail view: glucose trace summary and peak, zones, sleep interval, meals and foods."""
+"""Per person-day detail view: glucose trace and peak, zones, sleep interval, meals and foods."""
 
 from __future__ import annotations
 
@@ -21,22 +21,31 @@ KEYS = [K, "date"]
 
 
 def glucose_trace(readings: DataFrame) -> DataFrame:
-    """Per person-day trace summary: count, first and last reading, peak value and time, readings per zone.
+    """Per person-day the glucose trace, its count, first and last reading, peak value and time, and readings per zone.
 
-    The trace itself stays a long table (one row per reading with its zone);
-    only its summary is joined to the day, so a dense shared account never
-    becomes one oversized row.
+    ``glucose_trace`` has one element for each minute with readings, in order: the
+    lowest and highest value and the number of readings.  So no minute is left out,
+    and even a dense shared account has at most 1440 elements a day.
     """
+    zones = {"readings_high": "red", "readings_normal": "yellow", "readings_low": "green"}
     zoned = reading_zone(readings).withColumn("date", F.to_date("datetime"))
-    return zoned.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("n_readings"),
+    minutes = zoned.groupBy(*KEYS, F.date_trunc("minute", "datetime").alias("minute")).agg(
+        F.min("glucose").alias("lowest"),
+        F.max("glucose").alias("highest"),
+        F.count(F.lit(1)).alias("readings"),
         F.min("datetime").alias("first_reading"),
         F.max("datetime").alias("last_reading"),
-        F.max("glucose").alias("peak_glucose"),
         F.min_by("datetime", F.struct(-F.col("glucose"), F.col("datetime"))).alias("peak_time"),
-        F.count_if(F.col("zone") == "red").alias("readings_high"),
-        F.count_if(F.col("zone") == "yellow").alias("readings_normal"),
-        F.count_if(F.col("zone") == "green").alias("readings_low"),
+        *(F.count_if(F.col("zone") == zone).alias(name) for name, zone in zones.items()),
+    )
+    return minutes.groupBy(*KEYS).agg(
+        F.sum("readings").alias("n_readings"),
+        F.min("first_reading").alias("first_reading"),
+        F.max("last_reading").alias("last_reading"),
+        F.max("highest").alias("peak_glucose"),
+        F.min_by("peak_time", F.struct(-F.col("highest"), F.col("peak_time"))).alias("peak_time"),
+        *(F.sum(name).alias(name) for name in zones),
+        F.sort_array(F.collect_list(F.struct("minute", "lowest", "highest", "readings"))).alias("glucose_trace"),
     )
 
 
