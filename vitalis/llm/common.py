@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+import inspect
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,10 +75,35 @@ def unpack_array(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine, where another task's worker may need it.
+
+    Workers live on between tasks, and both Arrow and the C library keep what they
+    once had.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim is not None:
+        trim(0)
+
+
+def releasing(function: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    """``function`` of a group, which gives back the memory it worked in."""
+
+    @functools.wraps(function)
+    def run(*tables: pa.Table) -> pa.Table:
+        try:
+            return function(*tables)
+        finally:
+            release_memory()
+
+    run.__signature__ = inspect.signature(function)  # Spark tells by it what to pass
+    return run
+
+
 def sliced(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, so that a worker unpacks few texts at a time."""
     for batch in batches:
         for begin in range(0, len(batch), rows):
             yield batch.slice(begin, rows)
-    # Freed memory goes back to the machine, where the next task's worker may need it.
-    pa.default_memory_pool().release_unused()
+    release_memory()

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from vitalis.session import run_folder
 
-from .common import pack_array, read_table, sliced, unpack_array, utf8, written
+from .common import pack_array, read_table, release_memory, releasing, sliced, unpack_array, utf8, written
 from .suffix_array import repeated_windows
 
 WINDOW = 50
@@ -26,7 +26,7 @@ BLOCK_BYTES = 12 << 20
 RANGE_KEYS = 1_000_000
 BUCKET_BYTES = 4 << 20
 LARGE_BYTES = 1 << 20  # stretches of one first document that are more than this are compared by window
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SORT_BYTES = 1 << 16  # sorted at once, small enough for the processor's cache
 KEY_BYTES = 6
 LAST_ID = np.iinfo(np.int64).max  # stands for a missing id: later than any other
@@ -130,6 +130,8 @@ def _ask(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBa
                     packed = [short[a:b].tobytes(), pack_array(first[a:b]), pack_array((last != first)[a:b].astype("<u1"))]
                     columns = [pa.array([path]), pa.array([k], pa.int32()), *(pa.array([x], pa.binary()) for x in packed)]
                     yield pa.RecordBatch.from_arrays(columns, ["block", "part", "keys", "firsts", "several"])
+            del texts, hashes, owners, order, keys, short
+            release_memory()
 
 
 def _first_owners(table: pa.Table) -> pa.Table:
@@ -242,6 +244,7 @@ class _Windows:
         joined = b"".join(texts)
         eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
         high, low = (self._hashes(eights, np.uint64(x))[at] for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+        del at, eights, joined
         self.order, self.heads = _grouped(high, low)
         first = self.order[self.heads]
         self.high, self.low = high[first], low[first]
@@ -317,10 +320,10 @@ def _compare_windows(pieces: DataFrame, size: int) -> DataFrame:
     ranges = -(-size // SLICE_BYTES)
     pieces = pieces.select("block", "slice", "owner", "text", "places")
     asked = pieces.groupBy("block", "slice").applyInArrow(
-        lambda own: _ask_windows(own, ranges), "block string, slice int, part int, high binary, low binary, least binary"
+        releasing(lambda own: _ask_windows(own, ranges)), "block string, slice int, part int, high binary, low binary, least binary"
     )
-    found = asked.groupBy("part").applyInArrow(_least_owners, "block string, slice int, part int, least binary")
-    return pieces.groupBy("block", "slice").cogroup(found.groupBy("block", "slice")).applyInArrow(_mark_windows, REPEATS)
+    found = asked.groupBy("part").applyInArrow(releasing(_least_owners), "block string, slice int, part int, least binary")
+    return pieces.groupBy("block", "slice").cogroup(found.groupBy("block", "slice")).applyInArrow(releasing(_mark_windows), REPEATS)
 
 
 def _remove(blocks: pa.Table, repeats: pa.Table, summary: bool) -> pa.Table:
@@ -386,8 +389,8 @@ def remove_repeats(docs: DataFrame, summary: bool = False) -> DataFrame:
     asked = spread.mapInArrow(
         lambda batches: _ask(batches, ranges), "block string, part int, keys binary, firsts binary, several binary"
     )
-    sources = asked.groupBy("part").applyInArrow(_first_owners, "block string, part int, sources binary")
-    pieces = written(sources.groupBy("block").applyInArrow(_cut_pieces, PIECES), "repeats", compression="zstd")
+    sources = asked.groupBy("part").applyInArrow(releasing(_first_owners), "block string, part int, sources binary")
+    pieces = written(sources.groupBy("block").applyInArrow(releasing(_cut_pieces), PIECES), "repeats", compression="zstd")
     large = F.col("size") > LARGE_BYTES
     # The list has one first document at most for every LARGE_BYTES of text.
     usual, many, sources = pieces.groupBy("source").agg(F.sum(F.length("text")).alias("size")).agg(
@@ -397,7 +400,7 @@ def remove_repeats(docs: DataFrame, summary: bool = False) -> DataFrame:
     repeats = (
         pieces.where(~F.col("source").isin(sources))
         .groupBy(F.pmod(F.xxhash64("source"), F.lit(buckets)).alias("bucket"))
-        .applyInArrow(_find_repeats, REPEATS)
+        .applyInArrow(releasing(_find_repeats), REPEATS)
     )
     if sources:
         repeats = repeats.union(_compare_windows(pieces.where(F.col("source").isin(sources)), many))
@@ -406,7 +409,7 @@ def remove_repeats(docs: DataFrame, summary: bool = False) -> DataFrame:
     return (
         blocks.groupBy("block")
         .cogroup(repeats.groupBy("block"))
-        .applyInArrow(lambda own, found: _remove(own, found, summary), schema)
+        .applyInArrow(releasing(lambda own, found: _remove(own, found, summary)), schema)
     )
 
 
