@@ -19,13 +19,21 @@ from vitalis.llm.simhash import simhash_groups
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; short, repetitive and symbol-laden ones go."""
+    """Documents that pass the quality rules; short, repetitive and symbol-laden ones go.
+
+    A null or empty text is short.  Repeated rows are judged alike.
+    """
     return quality_verdicts(docs, keep_documents=True).where("kept").select("document.*")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language of the table's own labels; those without letters or unlike all of them go."""
-    return identify_languages(docs, fit_languages(docs)).where("lang_accepted").select(docs.columns)
+    """Documents in a language of the table's own labels; those without letters or unlike all of them go.
+
+    A null or empty text has no letters.  Repeated rows are judged alike.
+    """
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document")  # names may clash with new ones
+    found = identify_languages(docs.select("text", own), fit_languages(docs)).where("lang_accepted")
+    return found.select("text", "document.*").select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +46,19 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def new_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one has; those with nothing left go."""
-    left = remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.where("n_chars > 0").select(docs.columns)
+    """Documents without the passages that an earlier one has; those with nothing left go, null texts too.
+
+    ``n_chars`` is counted anew where the table has it.  Rows that share an id keep
+    what they have in common.
+    """
+    left = remove_repeats(docs).where(F.length("text") > 0)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents placed in training sequences."""
+    """Pieces of documents placed in training sequences; repeated rows are packed like any others."""
     return pack_documents(docs, read_vocabulary())
 
 
