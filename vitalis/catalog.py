@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from .plans import audits, detail, glucose, integrated, journal, models, nightly, nutrition, reports, sleep, training, wellness
+from .plans import audits, detail, glucose, integrated, journal, models, nightly, nutrition, reports, sleep, training, training_refresh, wellness
 from .streaming import jobs as streams
 
 JOBS = {
     "daily_training_features": training.daily_training_features_job,
     "training_load_daily": training.training_load_daily_job,
+    "training_load_refresh": training_refresh.training_load_refresh_job,
     "training_load_audit": training.training_load_audit_job,
     "tsb_jumps": training.tsb_jumps_job,
     "activity_records": training.activity_records_job,

@@ -27,6 +27,7 @@ def ewma(
     time_constants: Mapping[str, float],
     through: dt.date | None = None,
     fill: float | None = None,
+    since: str | None = None,
 ) -> DataFrame:
     """``y[0] = x[0]``; ``y[t] = y[t-1] * k + x[t] * (1 - k)`` per key over dates.
 
@@ -37,11 +38,15 @@ def ewma(
     With ``through`` the series is completed to a gap-free calendar from the
     key's first date through that date, empty dates taking ``fill`` and later
     dates dropping out.  After a null value the loads start anew.
+
+    ``since`` names one of the keys, a date.  Rows before it are not returned; they
+    only bring the loads to where they stood on that date.
     """
     decays = [decay(tau) for tau in time_constants.values()]
     end = None if through is None else (through - EPOCH).days
     if through is not None:
         daily = daily.filter(F.col("date") <= F.lit(through))
+    begin = None if since is None else keys.index(since)
     rows = daily.select(*keys, F.unix_date("date").alias("date"), F.col(value).cast("double").alias(value))
 
     def calendar(days: Iterator[tuple]) -> Iterator[tuple]:
@@ -59,9 +64,11 @@ def ewma(
     def loads(days: Iterator[tuple]) -> Iterator[tuple]:
         for key, own in groupby(days, key=lambda row: row[:-2]):
             y = [None] * len(decays)
+            first = None if begin is None else (key[begin] - EPOCH).days
             for day, x in calendar(own):
                 y = [x if x is None or last is None else last * k + x * (1.0 - k) for last, k in zip(y, decays, strict=True)]
-                yield *key, day, x, *y
+                if first is None or day >= first:
+                    yield *key, day, x, *y
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)

@@ -39,6 +39,7 @@ from .integrated import dashboard, integrate
 from .journal import build_journal
 from .sleep import sleep_recovery_from_tables
 from .training import TrainingLoadError, audit_training_load, has_errors, training_load_from_records
+from .training_refresh import changed_workout_dates, refresh_training_load
 from .wellness import totals_from_records, wellness_from_tables
 
 # Landed tables with a landing time, whose watermark bounds the reads.
@@ -138,7 +139,11 @@ def nightly_refresh(
 
     # Daily tables, from the source tables.
     def training_load():
-        return training_load_from_records(t["activities"], as_of)
+        if not previous:
+            return training_load_from_records(t["activities"], as_of)
+        load, stored = (spark.read.parquet(os.path.join(previous, name)) for name in ("training", "activities"))
+        changes = changed_workout_dates(stored, activity_records(docs["activity_docs"]))
+        return refresh_training_load(load, t["activities"], changes, as_of).drop("recomputed")
 
     step("training", training_load)
     step("training_findings", lambda: audit_training_load(t["training"]))

@@ -116,10 +116,9 @@ def build_training_load(activity_docs: DataFrame, as_of: dt.date, start: dt.date
     return training_load_from_records(w, as_of, start)
 
 
-def training_load_from_records(records: DataFrame, as_of: dt.date, start: dt.date = DATA_START) -> DataFrame:
-    """Training load from clean workout rows (``date, type`` and zero-filled measures)."""
-    w = records.filter((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(as_of)))
-    daily = w.groupBy(K, "date").agg(
+def daily_scores(records: DataFrame) -> DataFrame:
+    """``subject_id, date, TSS`` of every workout day from clean workout rows."""
+    daily = records.groupBy(K, "date").agg(
         F.collect_list("type").alias("types"),
         F.sum("training_load").alias("training_load"),
         F.sum("duration").alias("duration"),
@@ -130,9 +129,11 @@ def training_load_from_records(records: DataFrame, as_of: dt.date, start: dt.dat
     cat = categorize(F.col("types"))
     values = {c: F.col(c) for c in ("training_load", "duration", "aerobic_te", "anaerobic_te", "avg_hr")}
     values["is_trail"] = trail_flag(F.col("types"))
-    scored = daily.select(K, "date", round_half_even(stress_score(cat, values), 1).alias("TSS"))
-    # Empty calendar days have no duration, so their score is 0.
-    loads = ewma(scored, [K], "TSS", {"CTL": CTL_DAYS, "ATL": ATL_DAYS}, through=as_of, fill=0.0)
+    return daily.select(K, "date", round_half_even(stress_score(cat, values), 1).alias("TSS"))
+
+
+def load_columns(loads: DataFrame) -> DataFrame:
+    """The table's columns from unrounded CTL and ATL."""
     return loads.select(
         K, "date", "TSS",
         round_half_even(F.col("CTL"), 1).alias("CTL"),
@@ -141,6 +142,13 @@ def training_load_from_records(records: DataFrame, as_of: dt.date, start: dt.dat
     )
 
 
+def training_load_from_records(records: DataFrame, as_of: dt.date, start: dt.date = DATA_START) -> DataFrame:
+    """Training load from clean workout rows (``date, type`` and zero-filled measures)."""
+    scored = daily_scores(records.filter((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(as_of))))
+    # Empty calendar days have no duration, so their score is 0.
+    return load_columns(ewma(scored, [K], "TSS", {"CTL": CTL_DAYS, "ATL": ATL_DAYS}, through=as_of, fill=0.0))
+
+
 def tsb_jumps(load: DataFrame, limit: float = TSB_JUMP) -> DataFrame:
     """Days whose TSB differs from the previous row's by more than ``limit``, with the signed change."""
     w = Window.partitionBy(K).orderBy("date")
