@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import audits, detail, glucose, integrated, journal, models, nightly, nutrition, reports, sleep, training, training_refresh, wellness
+from .plans import audits, body, detail, drivers, export_files, exports, glucose, integrated, journal, models, nightly, nutrition, reports, sleep, training, training_refresh, wellness
 from .streaming import jobs as streams
 
 JOBS = {
@@ -13,6 +13,11 @@ JOBS = {
     "tsb_jumps": training.tsb_jumps_job,
     "activity_records": training.activity_records_job,
     "run_features": training.run_features_job,
+    "driver_analysis": drivers.driver_analysis_job,
+    "food_glucose_ranking": drivers.food_glucose_ranking_job,
+    "body_composition": body.body_composition_job,
+    "stale_exports": export_files.stale_exports,
+    "csv_tables": exports.csv_tables_job,
     "daily_gaps": audits.daily_gaps_job,
     "table_coverage": audits.table_coverage_job,
     "high_water_marks": audits.high_water_marks_job,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from ..sources.diary import latest_diary
+from ..sources.diary import latest_meals
 from ..sources.landed import Landed
 from .common import SNAPSHOT_AS_OF
 from .glucose import readings_of, reading_zone
@@ -70,4 +70,4 @@ def day_detail(integrated: DataFrame, readings: DataFrame, latest_days: DataFram
 
 def day_detail_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
     integrated = materialize(integrate(daily_tables(spark, root, as_of)))
-    return day_detail(integrated, readings_of(spark, root), latest_diary(Landed(spark, root).diary_days))
+    return day_detail(integrated, readings_of(spark, root), latest_meals(Landed(spark, root).diary_days))

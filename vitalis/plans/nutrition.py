@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import round_half_even
 from ..functions.text import clean_food_name
 from ..rules import DATA_START, MEAL_TYPES
-from ..sources.diary import food_entries, latest_diary, nutrition_daily
+from ..sources.diary import food_entries, latest_meals, nutrition_daily
 from ..sources.landed import Landed
 from .common import SNAPSHOT_AS_OF
 
@@ -51,7 +51,7 @@ def meal_food_names(latest_days: DataFrame) -> DataFrame:
 
 
 def food_entries_job(spark: SparkSession, root: str) -> DataFrame:
-    return food_entries(latest_diary(Landed(spark, root).diary_days))
+    return food_entries(latest_meals(Landed(spark, root).diary_days))
 
 
 def nutrition_daily_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF, start: dt.date = DATA_START) -> DataFrame:
@@ -59,8 +59,8 @@ def nutrition_daily_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHO
 
 
 def meal_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return meal_totals(latest_diary(Landed(spark, root).diary_days))
+    return meal_totals(latest_meals(Landed(spark, root).diary_days))
 
 
 def meal_food_names_job(spark: SparkSession, root: str) -> DataFrame:
-    return meal_food_names(latest_diary(Landed(spark, root).diary_days))
+    return meal_food_names(latest_meals(Landed(spark, root).diary_days))

@@ -1,5 +1,6 @@
 """Readers of landed tables and the flatteners that shape them into clean tables."""
 
-from .landed import Landed, read_table, write_table
+from .csv_files import read_csv, write_csv
+from .landed import Landed
 
-__all__ = ["Landed", "read_table", "write_table"]
+__all__ = ["Landed", "read_csv", "write_csv"]

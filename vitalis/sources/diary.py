@@ -32,6 +32,11 @@ def latest_diary(days: DataFrame) -> DataFrame:
     return latest_by(days, ["subject_id", "date"], ["landed_at"])
 
 
+def latest_meals(days: DataFrame) -> DataFrame:
+    """Meals of the latest landing of each diary day; goals and exercises are not even read."""
+    return latest_diary(days.select("subject_id", "date", "meals", "landed_at"))
+
+
 def food_entries(latest_days: DataFrame) -> DataFrame:
     """One row per logged food with 0-based meal and entry positions; nulls kept."""
     meals = latest_days.select("subject_id", "date", F.posexplode("meals").alias("meal_index", "m"))

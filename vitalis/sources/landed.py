@@ -1,11 +1,10 @@
-"""Landed-table reader and table writer."""
+"""Landed-table reader and the publishing of refreshed tables."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ..schemas import LANDED
 
@@ -33,26 +32,6 @@ class Landed:
         raise AttributeError(name)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read a stored table (Parquet by default, or headed CSV) with an optional declared schema."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet", sort_by=None) -> str:
-    """Write a table; ``sort_by`` orders rows within each output file."""
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    writer = out.write.mode(mode).format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.save(path)
-    return path
-
-
 def publish(df: DataFrame, folder: str) -> DataFrame:
     """Write a refreshed table to a new location under ``folder`` and read it back.
 
