@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..operators.refresh import upsert
 from ..rules import DATA_START
-from ..session import shared_dir
+from ..session import file_system, is_finished, shared_dir
 from ..sources.activity import activity_records
 from ..sources.body import body_daily
 from ..sources.diary import food_entries, latest_diary, shape_nutrition
@@ -47,20 +47,9 @@ WATERMARKED = ["activity_docs", "sleep_docs", "recovery_docs", "wellness_docs",
 DAILY = ("training", "sleep", "nutrition", "glucose", "wellness", "journal", "body")
 
 
-def _folder(spark: SparkSession, path: str):
-    """The path's file system and handle, for any storage that Spark can write to."""
-    handle = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return handle.getFileSystem(spark._jsc.hadoopConfiguration()), handle
-
-
-def _done(spark: SparkSession, path: str) -> bool:
-    fs, marker = _folder(spark, os.path.join(path, "_SUCCESS"))
-    return fs.exists(marker)
-
-
 def _step(spark: SparkSession, out: str, name: str, build, sort_by=("subject_id", "date")) -> DataFrame:
     path = os.path.join(out, name)
-    if not _done(spark, path):
+    if not is_finished(spark, path):
         df = build()
         cols = [c for c in sort_by if c in df.columns]
         (df.sortWithinPartitions(*cols) if cols else df).write.mode("overwrite").parquet(path)
@@ -177,12 +166,12 @@ def next_run(spark: SparkSession, state: str, as_of: dt.date) -> tuple[str, str
     An unfinished last run for the same date is taken up again; one that failed
     its audit is left as it is and a new run starts from the last finished one.
     """
-    fs, handle = _folder(spark, state)
+    fs, handle = file_system(spark, state)
     runs = sorted(x.getPath().getName() for x in fs.listStatus(handle)) if fs.exists(handle) else []
     paths = [os.path.join(state, name) for name in runs]
-    finished = [p for p in paths if _done(spark, os.path.join(p, "_summary"))]
+    finished = [p for p in paths if is_finished(spark, os.path.join(p, "_summary"))]
     previous = finished[-1] if finished else None
-    if paths and paths[-1] != previous and runs[-1].endswith(as_of.isoformat()) and not _done(spark, os.path.join(paths[-1], "_failed")):
+    if paths and paths[-1] != previous and runs[-1].endswith(as_of.isoformat()) and not is_finished(spark, os.path.join(paths[-1], "_failed")):
         return paths[-1], previous
     return os.path.join(state, f"run-{len(runs):06d}-{as_of.isoformat()}"), previous
 

@@ -66,3 +66,15 @@ def materialize(df, job: str = "materialized"):
     path = run_folder(df.sparkSession, job)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The path's file system and handle, for any storage that Spark can write to."""
+    handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return handle.getFileSystem(spark._jsc.hadoopConfiguration()), handle
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end."""
+    fs, marker = file_system(spark, os.path.join(path, "_SUCCESS"))
+    return fs.exists(marker)

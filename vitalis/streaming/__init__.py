@@ -1,9 +1,7 @@
 """Structured Streaming jobs over landed tables.
 
 Each job reads a landed table as a file stream, keeps its progress (and any
-aggregation state) in a checkpoint, and writes every micro-batch into its own
-``batch_id=N`` folder of the target table with overwrite, so a batch re-run
-after a restart replaces its own output instead of adding to it.  Readers see
-the table through :func:`vitalis.streaming.sink.current`, which keeps the
-latest row per key across batches (merge on read).
+aggregation state) in a checkpoint, and merges every micro-batch into a stored
+table by its key.  A batch that comes again after a restart changes nothing.
+Readers always see the table as of a whole batch (:mod:`vitalis.operators.parts`).
 """

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dedup import latest_by
+from ..operators.parts import PartedTable
 from ..plans.common import SNAPSHOT_AS_OF
 from ..rules import DATA_START, GLUCOSE_START, JOURNAL_COLUMNS, READING_HIGH, STRENGTH_TYPE
 from ..schemas import ACTIVITY_DOCS, DIARY_DAYS, GLUCOSE_EXPORT, JOURNAL_ANSWERS, SLEEP_DOCS
@@ -19,24 +20,19 @@ from ..sources.glucose import glucose_readings
 from ..sources.journal import device_answers
 from ..sources.sleep import SESSION_COLUMNS, shape_sleep
 from ..session import run_folder
-from .sink import current, read_batches, run_available, stream_source
+from .sink import appended_to, merged_into, stream_source
 
 K = "subject_id"
 
 
-def _paths(work: str) -> tuple[str, str]:
-    return os.path.join(work, "table"), os.path.join(work, "checkpoint")
-
-
 def glucose_daily_stats_stream(spark: SparkSession, export_path: str, work: str, start: dt.date = GLUCOSE_START) -> DataFrame:
     """Whole-day glucose statistics kept current as export lines arrive.
 
     A streaming aggregation per person and local date holds count, mean,
     spread and max in the checkpointed state, so late lines update their day
-    and a restart neither loses nor double-counts lines.  Each batch writes the
-    days it changed; the table is the latest row per day.
+    and a restart neither loses nor double-counts lines.  Each batch puts the days
+    it changed into the table.
     """
-    table, ck = _paths(work)
     readings = glucose_readings(stream_source(spark, export_path, GLUCOSE_EXPORT), start)
     agg = readings.groupBy(K, "date").agg(
         F.avg("glucose").alias("mean_glucose"),
@@ -44,78 +40,77 @@ def glucose_daily_stats_stream(spark: SparkSession, export_path: str, work: str,
         F.max("glucose").alias("max_glucose"),
         F.count(F.lit(1)).alias("n_readings"),
     )
-    run_available(agg, table, ck, "update")
-    return current(read_batches(spark, table), [K, "date"])
+    return merged_into(agg, work, [K, "date"], output_mode="update").read()
 
 
 def high_glucose_alerts_stream(spark: SparkSession, export_path: str, work: str, start: dt.date = GLUCOSE_START) -> DataFrame:
     """Alerts for readings above the high edge, appended once per export line across restarts."""
-    table, ck = _paths(work)
     readings = glucose_readings(stream_source(spark, export_path, GLUCOSE_EXPORT), start)
     alerts = readings.filter(F.col("glucose") > READING_HIGH).select("seq", K, "datetime", "glucose")
-    run_available(alerts, table, ck, "append")
-    return current(read_batches(spark, table), ["seq"])
+    return appended_to(alerts, work)
 
 
 def sleep_sessions_stream(spark: SparkSession, docs_path: str, work: str) -> DataFrame:
     """Sleep-session table kept by id as documents land; the greatest ``landed_at`` wins in any arrival order.
 
-    Each batch keeps its latest version per id; the table read merges batches
-    by ``landed_at``, so an older version arriving late never overwrites a newer one.
+    The table keeps ``landed_at``, so an older version that arrives late never
+    replaces a newer one.
     """
-    table, ck = _paths(work)
     docs = stream_source(spark, docs_path, SLEEP_DOCS)
+    table = merged_into(docs, work, ["id"], lambda batch: shape_sleep(latest_by(batch, ["id"], ["landed_at"]), extra=["landed_at"]), ["landed_at"])
+    return table.read().select(*SESSION_COLUMNS)
 
-    def per_batch(batch: DataFrame, _bid: int) -> DataFrame:
-        return shape_sleep(latest_by(batch, ["id"], ["landed_at"]), extra=["landed_at"])
-
-    run_available(docs, table, ck, "append", shape=per_batch)
-    return current(read_batches(spark, table), ["id"], ["landed_at", "batch_id"]).select(*SESSION_COLUMNS)
-
-
-def workout_totals_stream(spark: SparkSession, docs_path: str, work: str) -> DataFrame:
-    """Daily workout totals per person, counting each workout once however late a copy lands.
 
-    Re-landed versions of a workout are identical, so a streaming dedup on
-    ``activityId`` (its seen ids kept in the checkpoint) feeds a streaming
-    aggregation per person and date.
-    """
-    table, ck = _paths(work)
-    docs = stream_source(spark, docs_path, ACTIVITY_DOCS)
-    once = docs.dropDuplicates(["activityId"])
-    w = once.select(
-        K, workout_date().alias("date"), workout_type().alias("type"),
-        "activityTrainingLoad", "trainingStressScore", "duration", "distance", "elevationGain",
-    )
-    strength = F.when(F.col("type") == STRENGTH_TYPE, F.col("duration"))
-    agg = w.groupBy(K, "date").agg(
+def workout_totals(workouts: DataFrame) -> DataFrame:
+    """Daily workout totals per person from one row per workout."""
+    strength = F.sum(F.when(F.col("type") == STRENGTH_TYPE, F.col("duration")))
+    return workouts.groupBy(K, "date").agg(
         F.count(F.lit(1)).alias("n_workouts"),
         F.sum("activityTrainingLoad").alias("training_load"),
         F.sum("trainingStressScore").alias("tss"),
         F.sum("duration").alias("duration"),
         F.sum("distance").alias("distance"),
         F.sum("elevationGain").alias("elevation_gain"),
-        F.sum(strength).alias("_strength"),
-    )
-    run_available(agg, table, ck, "update")
-    view = current(read_batches(spark, table), [K, "date"])
-    return view.select(
-        K, "date", "n_workouts", "training_load", "tss", "duration", "distance", "elevation_gain",
-        (F.coalesce(F.col("_strength"), F.lit(0.0)) / 60.0).alias("strength_minutes"),
+        (F.coalesce(strength, F.lit(0.0)) / 60.0).alias("strength_minutes"),
     )
 
 
+def workout_totals_stream(spark: SparkSession, docs_path: str, work: str) -> DataFrame:
+    """Daily workout totals per person, counting each workout once, with its latest landed version.
+
+    Workouts are merged by id into a table of their own.  The totals lie in parts by
+    person like the workouts, and a batch renews the parts of those it touched, so a
+    workout that moves to another day leaves its old day as well.
+    """
+
+    def shape(batch: DataFrame) -> DataFrame:
+        return latest_by(batch, ["activityId"], ["landed_at"]).select(
+            "activityId", "landed_at", K, workout_date().alias("date"), workout_type().alias("type"),
+            "activityTrainingLoad", "trainingStressScore", "duration", "distance", "elevationGain",
+        )
+
+    docs = stream_source(spark, docs_path, ACTIVITY_DOCS)
+    schema = workout_totals(shape(spark.createDataFrame([], docs.schema))).schema
+    totals = PartedTable(spark, os.path.join(work, "totals"), schema, [K, "date"])
+
+    def renew(workouts: PartedTable, touched: list[int]) -> None:
+        if touched:
+            totals.replace(touched, workout_totals(workouts.read(touched)))
+
+    merged_into(docs, work, ["activityId"], shape, ["landed_at"], after=renew)
+    return totals.read()
+
+
 def journal_days_stream(spark: SparkSession, answers_path: str, work: str) -> DataFrame:
     """Widened device journal per person and day, maintained from a stream of answers.
 
     The state keeps each day's (seq, column, answer) triples, so answers
     concatenate in ``seq`` order whatever order they arrive in.
     """
-    table, ck = _paths(work)
     tracked = device_answers(stream_source(spark, answers_path, JOURNAL_ANSWERS))
     agg = tracked.groupBy(K, "date").agg(F.collect_list(F.struct("seq", "column", "answer")).alias("_answers"))
 
-    def widen(batch: DataFrame, _bid: int) -> DataFrame:
+    def widen(batch: DataFrame) -> DataFrame:
         cols = []
         for col in JOURNAL_COLUMNS:
             picked = F.filter(F.array_sort(F.col("_answers")), lambda a: a.getField("column") == F.lit(col))
@@ -123,8 +118,7 @@ def journal_days_stream(spark: SparkSession, answers_path: str, work: str) -> Da
             cols.append(F.nullif(text, F.lit("")).alias(col))
         return batch.select(K, "date", *cols)
 
-    run_available(agg, table, ck, "update", shape=widen)
-    return current(read_batches(spark, table), [K, "date"])
+    return merged_into(agg, work, [K, "date"], widen, output_mode="update").read()
 
 
 def diary_nutrition_stream(
@@ -132,21 +126,18 @@ def diary_nutrition_stream(
 ) -> DataFrame:
     """Daily nutrition kept current as diary days land; the greatest ``landed_at`` of a day wins.
 
-    Each diary row is shaped on its own (no state needed); the merge by person
-    and date happens when the table is read.
+    Each diary row is shaped on its own, so the stream needs no state; the table
+    keeps ``landed_at`` to tell which landing is the latest.
     """
-    table, ck = _paths(work)
     days = stream_source(spark, days_path, DIARY_DAYS).filter(
         (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(as_of))
     )
     rows = days.select(K, "date", "landed_at", "goals", "meals", "exercises")
 
-    def per_batch(batch: DataFrame, _bid: int) -> DataFrame:
+    def shape(batch: DataFrame) -> DataFrame:
         return shape_nutrition(latest_by(batch, [K, "date"], ["landed_at"]), extra=["landed_at"])
 
-    run_available(rows, table, ck, "append", shape=per_batch)
-    return current(read_batches(spark, table), [K, "date"], ["landed_at", "batch_id"]).drop("landed_at")
-
+    return merged_into(rows, work, [K, "date"], shape, ["landed_at"]).read().drop("landed_at")
 
 
 # Entry points over landed tables: each run gets a fresh working folder in the shared folder.

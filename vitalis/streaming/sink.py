@@ -1,4 +1,4 @@
-"""Micro-batch sink: idempotent batch folders and a merge-on-read view."""
+"""Where streams end: tables that every batch is merged into, and folders of batches that only grow."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ..operators.dedup import latest_by
+from ..operators.parts import PartedTable
+from ..session import file_system
 
 BATCH = "batch_id"
 
@@ -23,53 +24,56 @@ def stream_source(spark: SparkSession, path: str, schema: StructType, max_files:
     return reader.parquet(path)
 
 
-def batch_writer(target: str, shape: Callable[[DataFrame, int], DataFrame] | None = None):
-    """``foreachBatch`` function writing each batch to ``target/batch_id=N`` (overwrite: idempotent)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = shape(batch, batch_id) if shape else batch
-        out.write.mode("overwrite").parquet(os.path.join(target, f"{BATCH}={batch_id}"))
-
-    return write
-
-
 def run_available(
-    stream: DataFrame,
-    target: str,
-    checkpoint: str,
-    output_mode: str = "append",
-    shape: Callable[[DataFrame, int], DataFrame] | None = None,
-    name: str | None = None,
+    stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], output_mode: str = "append", name: str | None = None
 ) -> None:
-    """Process everything available now, then stop; progress and state stay in ``checkpoint``."""
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(target, shape))
-        .trigger(availableNow=True)
-    )
+    """Give ``write`` everything available now in batches, then stop; progress and state stay in ``checkpoint``.
+
+    After a stop the last batch may come again, so ``write`` must take it twice
+    without harm.
+    """
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     writer.start().awaitTermination()
 
 
-def read_batches(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
-    """All batch folders of a target table, with their ``batch_id``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(target)
+def merged_into(
+    stream: DataFrame,
+    work: str,
+    keys: Sequence[str],
+    shape: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    order: Sequence[str] = (),
+    output_mode: str = "append",
+    after: Callable[[PartedTable, list[int]], None] | None = None,
+) -> PartedTable:
+    """Merge every batch, as ``shape`` makes it, into the table in ``work``; return the table.
 
+    Of rows with equal ``keys`` the greatest ``order`` wins, else the latest batch.
+    ``after`` gets the table and the parts that a batch has changed.
+    """
+    spark = stream.sparkSession
+    table = PartedTable(spark, os.path.join(work, "table"), shape(spark.createDataFrame([], stream.schema)).schema, keys)
 
-def current(batches: DataFrame, keys: Sequence[str], order: Sequence[str] = (BATCH,)) -> DataFrame:
-    """The table as of the last batch: the latest row per key by ``order``."""
-    cols = [c for c in batches.columns if c != BATCH]
-    return latest_by(batches, keys, list(order)).select(*cols)
+    def write(batch: DataFrame, _: int) -> None:
+        touched = table.merge(shape(batch), order)
+        if after:
+            after(table, touched)
 
+    run_available(stream, os.path.join(work, "checkpoint"), write, output_mode)
+    return table
 
-def empty_if_missing(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    if "://" not in target and not os.path.isdir(target):
-        return spark.createDataFrame([], schema)
-    return read_batches(spark, target)
 
+def appended_to(stream: DataFrame, work: str) -> DataFrame:
+    """Write every batch to a folder of its own, which a repeated batch replaces; return all rows so far."""
+    target = os.path.join(work, "table")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(target, f"{BATCH}={batch_id}"))
+
+    run_available(stream, os.path.join(work, "checkpoint"), write)
+    spark = stream.sparkSession
+    fs, folder = file_system(spark, target)
+    if not fs.exists(folder):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.schema(stream.schema).parquet(target).select(*stream.columns)
