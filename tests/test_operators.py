@@ -1,8 +1,10 @@
 """Operators against brute-force Python versions on small made-up tables with ties and gaps."""
 
 import datetime as dt
+import io
 import math
 import random
+from contextlib import redirect_stdout
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from vitalis.operators.dedup import latest_by
 from vitalis.operators.recurrence import decay, ewma
 from vitalis.operators.refresh import refresh_lookback, rewrite_last_day, truncate_from, upsert
 from vitalis.operators.regression import fit_groups, group_moments, predict, t_quantile, t_two_sided_p
-from vitalis.operators.windows import asof_nearest, carry_forward, forward_max
+from vitalis.operators.windows import asof_nearest, carry_forward, forward_max, forward_max_by_time
 
 
 def test_ewma_matches_loop_and_fills_calendar(spark):
@@ -68,17 +70,35 @@ def _readings(seed=3, n=300):
     return rows
 
 
-@pytest.mark.parametrize("bucket", [120, 240, 1440])
-def test_forward_max_matches_brute_force(spark, bucket):
+@pytest.mark.parametrize("dense", [False, True])
+def test_forward_max_matches_brute_force(spark, dense):
+    """Also with many readings at the same minute, at odd seconds and before 1970."""
     rows = _readings()
+    if dense:
+        times = [dt.datetime(1969, 12, 31, 22, 30) + dt.timedelta(seconds=30 * (k % 700)) for k in range(900)]
+        rows = [(k, k % 2, t, float(k * 7919 % 331)) for k, t in enumerate(times)]
     df = spark.createDataFrame(rows, "seq long, subject_id long, datetime timestamp_ntz, glucose double")
-    got = {r.seq: r.peak_2h for r in forward_max(df, ["subject_id"], "datetime", "glucose", "peak_2h", 120, bucket).collect()}
+    got = {r.seq: r.peak_2h for r in forward_max(df, ["subject_id"], "datetime", "glucose", "peak_2h", 120).collect()}
     assert len(got) == len(rows)
     for seq, s, t, g in rows:
         want = max(g2 for _, s2, t2, g2 in rows if s2 == s and t <= t2 <= t + dt.timedelta(hours=2))
         assert got[seq] == want
 
 
+def test_windows_are_bounded_by_the_clock(spark):
+    """However many readings an account has in a minute, a window gets one row for it, and raw rows are never sorted."""
+    rows = spark.range(200_000).selectExpr(
+        "id seq", "id div 1000000 subject_id",
+        "timestamp_ntz'2024-05-01 00:00:00' + make_dt_interval(0, 0, int(id % 1440)) datetime", "double(id % 997) glucose"
+    )
+    text = io.StringIO()
+    with redirect_stdout(text):
+        forward_max(rows, ["subject_id"], "datetime", "glucose", "peak", 120).explain("extended")
+    plan = text.getvalue().split("== Physical Plan ==")[1]
+    window = plan.index("Window [")
+    assert "HashAggregate(keys=[subject_id" in plan[window:] and forward_max_by_time(rows, ["subject_id"], "datetime", "glucose", "p").count() == 1440
+
+
 def test_asof_nearest_matches_brute_force_with_ties(spark):
     rnd = random.Random(7)
     right = []

@@ -1,8 +1,7 @@
-"""Per-person calendars: gap filling and missing-date reports."""
+"""Missing dates of daily tables."""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,34 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def calendar(first_last: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
-    """Every date from ``first`` to ``last`` per key; no rows when ``first > last``."""
-    seq = F.when(F.col(first) <= F.col(last), F.sequence(F.col(first), F.col(last))).otherwise(F.array())
-    return first_last.select(*keys, F.explode(seq).alias("date"))
-
-
-def fill_calendar(daily: DataFrame, keys: Sequence[str], as_of: dt.date, fill: dict) -> DataFrame:
-    """Every date from each key's first row through ``as_of``, left-joined to ``daily``.
-
-    Rows after ``as_of`` drop out; empty dates get the ``fill`` values.
-    """
-    span = daily.groupBy(*keys).agg(F.min("date").alias("_first")).withColumn("_last", F.lit(as_of))
-    days = calendar(span, keys, "_first", "_last")
-    joined = days.join(daily, [*keys, "date"], "left")
-    return joined.select(
-        *keys, "date",
-        *[F.coalesce(F.col(c), fill[c]).alias(c) if c in fill else F.col(c) for c in daily.columns if c not in (*keys, "date")],
-    )
-
-
 def missing_dates(dates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Dates strictly between each key's first and last date that have no row.
 
     ``gap_index`` numbers a key's missing dates from 1 in date order.
     """
     present = dates.select(*keys, "date").filter(F.col("date").isNotNull()).distinct()
-    span = present.groupBy(*keys).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    days = calendar(span, keys, "_first", "_last")
-    gaps = days.join(present, [*keys, "date"], "left_anti")
-    w = Window.partitionBy(*keys).orderBy("date")
-    return gaps.withColumn("gap_index", F.row_number().over(w).cast("int"))
+    by_date = Window.partitionBy(*keys).orderBy("date")
+    gaps = present.withColumn("_n", F.datediff(F.lead("date").over(by_date), "date") - 1)
+    gaps = gaps.withColumn("_before", F.coalesce(F.sum("_n").over(by_date.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    # Only dates before a gap are expanded, and only by the dates that are missing.
+    missing = F.posexplode(F.sequence(F.date_add("date", 1), F.date_add("date", F.col("_n").cast("int")))).alias("_k", "date")
+    return gaps.filter(F.col("_n") > 0).select(*keys, "_before", missing).select(
+        *keys, "date", (F.col("_before") + F.col("_k") + 1).cast("int").alias("gap_index")
+    )

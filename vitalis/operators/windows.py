@@ -1,9 +1,9 @@
 """Time-window operators that stay skew-safe for people with very many readings.
 
-A shared account can hold a large share of all readings, so no operator here
-partitions by person alone over raw readings.  Readings are partitioned by
-person and time bucket; matches that cross a bucket edge come from a small
-per-bucket summary (one row per person and bucket).
+A shared account can hold a large share of all readings, so no window here runs
+over raw readings.  They are first summed up to one row per person and time,
+which is bounded by the clock and combined before the shuffle, and windows run
+over a person's blocks of a few hours or a day of these.
 """
 
 from __future__ import annotations
@@ -14,49 +14,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-_DAY_S = 86400
 
+def forward_max_by_time(
+    readings: DataFrame, keys: Sequence[str], time: str, value: str, out: str, horizon_minutes: int = 120
+) -> DataFrame:
+    """For every key and time with rows, the max of ``value`` over the key's rows timed in ``[t, t + horizon]`` (both ends).
 
-def _bucket(ts: Column, bucket_seconds: int) -> Column:
-    """Bucket number of a local time: whole days since 1970 times buckets per day, plus the slot."""
-    per_day = _DAY_S // bucket_seconds
-    sod = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
-    return (days * per_day + F.floor(sod / bucket_seconds)).cast("long")
+    Time is cut into blocks as long as the horizon.  The rows ahead of a row are
+    then the rest of its own block and the next block up to the same offset, so two
+    running maxima give the result and no row looks at a frame of its own.  With one
+    row a minute a window partition has at most twice ``horizon_minutes`` rows.
+    """
+    size = horizon_minutes * 60 * 1_000_000
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time))
+    times = readings.groupBy(*keys, time).agg(F.max(value).alias("_v"))
+    block = F.floor(micros / size)
+    placed = times.select(
+        *keys, time, F.pmod(micros, F.lit(size)).alias("_at"), "_v", F.posexplode(F.array(block, block - 1)).alias("_next", "_block")
+    )
+    ahead = Window.partitionBy(*keys, "_block").orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    after = Window.partitionBy(*keys, "_block").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    own, following = F.when(F.col("_next") == 0, F.col("_v")), F.when(F.col("_next") == 1, F.col("_v"))
+    peak = F.greatest(F.max(own).over(ahead), F.max(following).over(after))
+    return placed.withColumn(out, peak).filter(F.col("_next") == 0).select(*keys, time, out)
 
 
 def forward_max(
-    readings: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    out: str,
-    horizon_minutes: int = 120,
-    bucket_minutes: int = 1440,
+    readings: DataFrame, keys: Sequence[str], time: str, value: str, out: str, horizon_minutes: int = 120
 ) -> DataFrame:
-    """Max of ``value`` over the same key's rows timed in ``[t, t + horizon]`` (both ends).
-
-    Rows are partitioned by key and bucket (a day by default).  Each row is
-    also copied into the previous bucket when it lies within ``horizon`` of its
-    own bucket's start, so every row's forward window is complete inside its own
-    bucket.  The copies cost ``horizon / bucket`` of the input and the range
-    frame then runs per (key, bucket) partition.
-    """
-    if bucket_minutes < horizon_minutes or 1440 % bucket_minutes:
-        raise ValueError("bucket_minutes must divide a day and be at least the horizon")
-    bucket_s = bucket_minutes * 60
-    t = F.col(time)
-    b = _bucket(t, bucket_s)
-    offset_s = (F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)) % bucket_s
-    # Own bucket first; rows near a bucket start are also placed in the previous bucket.
-    buckets = F.when(offset_s <= horizon_minutes * 60, F.array(b, b - 1)).otherwise(F.array(b))
-    own_cols = list(readings.columns)
-    both = readings.select(*own_cols, F.posexplode(buckets).alias("_copy", "_b"))
-    frame = (
-        f"max({value}) OVER (PARTITION BY {', '.join(keys)}, _b ORDER BY {time} "
-        f"RANGE BETWEEN CURRENT ROW AND INTERVAL {horizon_minutes} MINUTES FOLLOWING)"
-    )
-    return both.withColumn(out, F.expr(frame)).filter(F.col("_copy") == 0).select(*own_cols, out)
+    """Each row with the max of :func:`forward_max_by_time` at its time."""
+    return readings.join(forward_max_by_time(readings, keys, time, value, out, horizon_minutes), [*keys, time], "left").select(*readings.columns, out)
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], value: str, anchor: Column) -> DataFrame:
@@ -90,32 +77,30 @@ def asof_nearest(
     per-day summary (first and last right row of each day) carried over the
     key's days, which is one row per key and day however dense the readings.
     """
-    rstruct = F.struct(F.col(right_time).alias("t"), F.col(right_order).alias("o"), *[F.col(p) for p in payload])
-    r = right.select(*keys, F.to_date(right_time).alias("_d"), rstruct.alias("_r"))
+    row = F.struct(F.col(right_time).alias("t"), F.col(right_order).alias("o"), *[F.col(p) for p in payload])
+    # Of the rows at one time only two can match: the last one from behind, the first one from ahead.
+    r = right.groupBy(*keys, right_time).agg(F.max_by(row, right_order).alias("_last"), F.min_by(row, right_order).alias("_first"))
+    r = r.select(*keys, F.to_date(right_time).alias("_d"), F.col(right_time).alias("_t"), "_last", "_first", F.lit(False).alias("_is_left"))
     left_cols = list(left.columns)
     lt = left.withColumn("_d", F.to_date(left_time)).withColumn("_is_left", F.lit(True))
 
     # Same-day candidates: union of left and right rows ordered by time.
-    rr = r.select(
-        *keys, "_d", F.col("_r.t").alias("_t"), F.lit(False).alias("_is_left"), "_r",
-    )
-    ll = lt.select(*keys, "_d", F.col(left_time).alias("_t"), "_is_left", F.lit(None).cast(r.schema["_r"].dataType).alias("_r"), F.struct(*[F.col(c) for c in left_cols]).alias("_l"))
-    both = ll.unionByName(rr, allowMissingColumns=True)
+    ll = lt.select(*keys, "_d", F.col(left_time).alias("_t"), "_is_left", F.struct(*[F.col(c) for c in left_cols]).alias("_l"))
+    both = ll.unionByName(r, allowMissingColumns=True)
     part = [*keys, "_d"]
-    # Backward: right rows at time <= t sort before the left row; greatest order last.
-    wb = Window.partitionBy(*part).orderBy(F.col("_t").asc(), F.col("_is_left").asc(), F.col("_r.o").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Forward: descending time; right rows at time >= t sort before the left row; smallest order last.
-    wf = Window.partitionBy(*part).orderBy(F.col("_t").desc(), F.col("_is_left").asc(), F.col("_r.o").desc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Right rows at the left row's own time sort before it in both directions.
+    wb = Window.partitionBy(*part).orderBy(F.col("_t").asc(), F.col("_is_left").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wf = Window.partitionBy(*part).orderBy(F.col("_t").desc(), F.col("_is_left").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cand = (
-        both.withColumn("_back", F.last("_r", ignorenulls=True).over(wb))
-        .withColumn("_fwd", F.last("_r", ignorenulls=True).over(wf))
+        both.withColumn("_back", F.last("_last", ignorenulls=True).over(wb))
+        .withColumn("_fwd", F.last("_first", ignorenulls=True).over(wf))
         .filter(F.col("_is_left"))
     )
 
     # Cross-day candidates from a per-day summary of the right side.
     day_sum = r.groupBy(*keys, "_d").agg(
-        F.max_by("_r", F.struct(F.col("_r.t"), F.col("_r.o"))).alias("_day_last"),
-        F.min_by("_r", F.struct(F.col("_r.t"), F.col("_r.o"))).alias("_day_first"),
+        F.max_by("_last", "_t").alias("_day_last"),
+        F.min_by("_first", "_t").alias("_day_first"),
     )
     left_days = lt.select(*keys, "_d").distinct()
     days = left_days.join(day_sum, [*keys, "_d"], "full")

@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 from ..functions.bands import band, flag_at_most
 from ..functions.time import localize
 from ..operators.dedup import latest_by
-from ..operators.windows import asof_nearest, forward_max
+from ..operators.windows import asof_nearest, forward_max, forward_max_by_time
 from ..rules import (
     GLUCOSE_FLAG_MEAN,
     GLUCOSE_FLAG_STD,
@@ -107,14 +107,9 @@ def two_hour_peaks(readings: DataFrame, horizon_minutes: int = PEAK_HORIZON_MINU
 
 def meal_glucose_response(meals: DataFrame, readings: DataFrame) -> DataFrame:
     """Each meal with its nearest reading (no distance limit) and that reading's two-hour peak."""
-    peaks = two_hour_peaks(readings)
-    matched = asof_nearest(
-        meals, peaks, [K], "meal_time", "datetime", "seq", ["glucose", "peak_2h"],
-    )
-    return matched.select(
-        K, "meal_time", *MEAL_NUTRIENTS,
-        F.col("datetime_matched").alias("reading_time"), "glucose", "peak_2h",
-    )
+    nearest = asof_nearest(meals, readings, [K], "meal_time", "datetime", "seq", ["glucose"]).withColumnRenamed("datetime_matched", "reading_time")
+    peaks = forward_max_by_time(readings, [K], "datetime", "glucose", "peak_2h").withColumnRenamed("datetime", "reading_time")
+    return nearest.join(peaks, [K, "reading_time"], "left").select(K, "meal_time", *MEAL_NUTRIENTS, "reading_time", "glucose", "peak_2h")
 
 
 def meal_timeline(readings: DataFrame, meals: DataFrame) -> DataFrame:
