@@ -17,6 +17,10 @@ JOBS = {
     "food_glucose_ranking": drivers.food_glucose_ranking_job,
     "body_composition": body.body_composition_job,
     "stale_exports": export_files.stale_exports,
+    "glucose_time_in_range": glucose.glucose_time_in_range_job,
+    "overview_labels": reports.overview_labels_job,
+    "model_term_ranks": models.model_term_ranks_job,
+    "tss_estimate_accuracy": models.tss_estimate_accuracy_job,
     "csv_tables": exports.csv_tables_job,
     "daily_gaps": audits.daily_gaps_job,
     "table_coverage": audits.table_coverage_job,

@@ -20,9 +20,11 @@ from ..rules import (
     PEAK_HORIZON_MINUTES,
     READING_HIGH,
     READING_LOW,
+    TARGET_RANGE,
 )
+from ..session import run_folder
 from ..sources.glucose import glucose_readings
-from ..sources.landed import Landed
+from ..sources.landed import Landed, publish
 from ..sources.meals import MEAL_NUTRIENTS, timed_meals
 
 K = "subject_id"
@@ -50,6 +52,18 @@ def daily_stats(readings: DataFrame) -> DataFrame:
     )
 
 
+def time_in_range(readings: DataFrame, target: tuple[float, float] = TARGET_RANGE) -> DataFrame:
+    """Percentages of each day's readings below, within and above the target range; every reading weighs the same."""
+    low, high = target
+    n = F.count(F.lit(1))
+    return readings.groupBy(K, "date").agg(
+        (100.0 * F.count_if(F.col("glucose") < low) / n).alias("time_below_range"),
+        (100.0 * F.count_if(F.col("glucose").between(low, high)) / n).alias("time_in_range"),
+        (100.0 * F.count_if(F.col("glucose") > high) / n).alias("time_above_range"),
+        n.alias("n_readings"),
+    )
+
+
 def build_glucose_daily(readings: DataFrame, sleep_docs: DataFrame) -> DataFrame:
     """Statistics of each day's readings at or after waking, and the first such reading.
 
@@ -174,6 +188,11 @@ def glucose_daily_whole_day_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_stats(readings_of(spark, root))
 
 
+def glucose_time_in_range_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily time-in-range table, written to a new location."""
+    return publish(time_in_range(readings_of(spark, root)), run_folder(spark, "glucose_time_in_range"))
+
+
 def glucose_day_flags_job(spark: SparkSession, root: str) -> DataFrame:
     return glucose_day_flags(glucose_daily_job(spark, root))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.formatting import linear_formula
+from ..functions.numeric import round_half_even
 from ..operators.regression import fit_groups, group_moments, predict, t_quantile, t_two_sided_p
 from ..rules import MODEL_FEATURES
 from ..sources.activity import run_features
 from ..session import materialize
 from ..sources.landed import Landed
+from .common import SNAPSHOT_AS_OF
 from .glucose import meal_glucose_response, meals_of, readings_of
-from .training import daily_training_features
+from .training import build_training_load, daily_training_features
 
 K = "subject_id"
 LABEL = "tp_tss"
@@ -214,6 +217,33 @@ def meal_outliers(rows: DataFrame, fits: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def term_ranks(meal_terms: DataFrame, run_terms: DataFrame) -> DataFrame:
+    """Terms of each person's two models from the strongest on.
+
+    A nutrient is strong in either direction, so meal terms go by absolute
+    coefficient.  Run measures go by signed coefficient: those that raise the score
+    first, those that lower it last.  Coefficients equal to 6 decimals go by term.
+    """
+    meal = meal_terms.filter(F.col("term") != "intercept").select(K, F.lit("meal").alias("model"), "term", "coefficient")
+    run = run_terms.select(K, F.lit("run").alias("model"), F.col("feature").alias("term"), F.col("estimate").alias("coefficient"))
+    strength = F.when(F.col("model") == "meal", F.abs("coefficient")).otherwise(F.col("coefficient"))
+    order = Window.partitionBy(K, "model").orderBy(round_half_even(strength, 6).desc(), "term")
+    return meal.unionByName(run).withColumn("rank", F.row_number().over(order))
+
+
+def estimate_accuracy(load: DataFrame, features: DataFrame, labels: DataFrame) -> DataFrame:
+    """How far the computed stress score is from the external one, per person and kind of day (``rest`` without a workout)."""
+    known = labels.filter(F.col(LABEL).isNotNull()).select(K, "date", LABEL)
+    days = load.select(K, "date", "TSS").join(known, [K, "date"]).join(features.select(K, "date", "category"), [K, "date"], "left")
+    error = F.col("TSS") - F.col(LABEL)
+    return days.groupBy(K, F.coalesce("category", F.lit("rest")).alias("category")).agg(
+        F.count("*").alias("n"),
+        F.avg(error).alias("mean_error"),
+        F.avg(F.abs(error)).alias("mean_abs_error"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+    )
+
+
 # Entry points over landed tables.
 
 def labeled_training_days_job(spark: SparkSession, root: str) -> DataFrame:
@@ -281,3 +311,10 @@ def meal_response_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     return meal_outliers(rows, meal_fits(rows))
 
 
+def model_term_ranks_job(spark: SparkSession, root: str) -> DataFrame:
+    return term_ranks(meal_response_fit_job(spark, root), run_tss_coefficients_job(spark, root))
+
+
+def tss_estimate_accuracy_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
+    land = Landed(spark, root)
+    return estimate_accuracy(build_training_load(land.activity_docs, as_of), daily_training_features(land.activity_docs), land.stress_labels)

@@ -176,6 +176,37 @@ def overview_weekly_trends(dash: DataFrame) -> DataFrame:
                           change.alias("change"), improved.alias("improved"))
 
 
+def _decimals(value: Column, places: int) -> Column:
+    """Text of a number with fixed decimals, rounded half to even on its first six."""
+    return F.bround(value.cast("decimal(24,6)"), places).cast(f"decimal(24,{places})").cast("string")
+
+
+def overview_labels(trends: DataFrame) -> DataFrame:
+    """Value, signed change and unit of every weekly average as the overview page shows them."""
+    metric, value, change = F.col("metric"), F.col("mean_value").cast("decimal(24,6)"), F.col("change").cast("decimal(24,6)")
+    marathon, fat = metric == "predicted_marathon", metric == "body_fat"
+    minutes = F.floor(value / 60)
+    value_text = (
+        F.when(value.isNull() | (value == 0), "N/A")
+        .when(marathon, F.concat(F.floor(minutes / 60).cast("string"), F.lit("h"), F.lpad((minutes % 60).cast("string"), 2, "0")))
+        .when(fat, F.concat(_decimals(value, 1), F.lit("%")))
+        .when(metric == "CTL", _decimals(value, 1))
+        .otherwise(_decimals(value, 0))
+    )
+    size = F.abs(change)
+    amount = (
+        F.when(marathon & (change == 0), "N/A")
+        .when(marathon, F.concat(_decimals(size / 60, 0), F.lit("min")))
+        .when(fat, F.concat(_decimals(size, 1), F.lit("%")))
+        .otherwise(_decimals(size, 1))
+    )
+    sign = F.when((change > 0) | ((change == 0) & (marathon | fat)), "+").otherwise("-")
+    shown = trends.withColumn("value_text", value_text)
+    change_text = F.when(change.isNull() | (F.col("value_text") == "N/A"), "").otherwise(F.concat(sign, amount))
+    units = F.when(metric == "wake_up_glucose", "mg/dL").when(fat, "%").otherwise("")
+    return shown.select(K, "metric", "bucket", "value_text", change_text.alias("change_text"), units.alias("units"))
+
+
 # Entry points over landed tables.
 
 def scorecard_block_job(block: str):
@@ -205,3 +236,7 @@ def overview_cards_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT
 
 def overview_weekly_trends_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
     return overview_weekly_trends(dashboard_daily_job(spark, root, as_of))
+
+
+def overview_labels_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
+    return overview_labels(overview_weekly_trends_job(spark, root, as_of))

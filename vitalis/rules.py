@@ -127,6 +127,7 @@ RECOVERY_ZONE = (66.0, 33.0)        # green above first, yellow above second, el
 CALORIES_ZONE = (0.0, 150.0)        # green below first, yellow at or below second, else red
 MEAN_GLUCOSE_ZONE = (90.0, 100.0)   # green below first, yellow at or below second, else red
 READING_HIGH = 140.0                # red above
+TARGET_RANGE = (70.0, 140.0)         # mg/dL, both ends in range
 READING_LOW = 100.0                 # green below
 
 # Glucose-day flags: green at or below, yellow above.
