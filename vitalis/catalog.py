@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import audits, body, detail, drivers, export_files, exports, glucose, integrated, journal, models, nightly, nutrition, reports, sleep, training, training_refresh, wellness
+from .plans import audits, body, detail, drivers, export_files, exports, glucose, integrated, journal, models, nightly, nutrition, refreshes, reports, sleep, training, training_refresh, wellness
 from .streaming import jobs as streams
 
 JOBS = {
@@ -21,6 +21,8 @@ JOBS = {
     "overview_labels": reports.overview_labels_job,
     "model_term_ranks": models.model_term_ranks_job,
     "tss_estimate_accuracy": models.tss_estimate_accuracy_job,
+    "activities_refresh": refreshes.activities_refresh_job,
+    "wellness_refresh": refreshes.wellness_refresh_job,
     "csv_tables": exports.csv_tables_job,
     "daily_gaps": audits.daily_gaps_job,
     "table_coverage": audits.table_coverage_job,
