@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 import collections
 import hashlib
 import itertools
+import math
 import random
 import re
 import zlib
@@ -17,6 +18,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from vitalis.llm import language_id, language_model, packing, pieces, quality_rules, repeats, simhash, text_quality, topk, warc
+from vitalis.llm.common import read_table
 from vitalis.llm.components import connected_components
 from vitalis.llm.suffix_array import repeated_windows, suffix_order
 
@@ -177,6 +179,37 @@ def test_limits_follow_each_source(spark):
     assert not kept[5000] and kept[5001] and all(kept[k] for k in range(300)) and all(kept[1000 + k] for k in range(300))
 
 
+def test_limits_equal_exact_quantiles(spark):
+    """Sketches of few rows are exact, so the limits equal those from sorted rates; groups of one row and null names included."""
+    pick = random.Random(5)
+    names = list(quality_rules.TIMES)
+    groups = [("en", "a")] * 150 + [("en", "b")] * 40 + [("fr", "a")] * 90 + [(None, "b")] * 7 + [("de", None)]
+    rows = [(*g, *(pick.choice([0.02, pick.uniform(0.01, 3)]) for _ in names)) for g in groups]
+    found = quality_rules._limits(spark.createDataFrame(rows, "lang string, source string, " + ", ".join(f"{m} double" for m in names)))
+    limits = {(r.group_lang, r.group_source): r for r in found.collect()}
+    assert set(limits) == set(groups)
+
+    def usual(column, chosen):
+        rates = sorted(r[column] for r in chosen)
+        return len(rates), math.log(rates[math.ceil(0.75 * len(rates)) - 1])
+
+    for (lang, source), limit in limits.items():
+        for column, name in enumerate(names, 2):
+            _, mean = usual(column, rows)
+            for chosen in ([r for r in rows if r[0] == lang], [r for r in rows if r[:2] == (lang, source)]):
+                n, own = usual(column, chosen)
+                mean = (n * own + quality_rules.PRIOR * mean) / (n + quality_rules.PRIOR)
+            assert limit[f"{name}_limit"] == pytest.approx(quality_rules.TIMES[name] * math.exp(mean))
+
+
+def test_rules_agree_with_labels(spark, data_dir):
+    """Documents labelled bad go; of those labelled good only short and repetitive ones do."""
+    root = f"{data_dir}/sf0.01"
+    judged = quality_rules.document_verdicts(spark, root).join(read_table(spark, root, "labels"), "doc_id")
+    assert judged.where("quality = 0 and kept").count() == 0
+    assert judged.where("quality = 1 and not base_failed and not kept").count() == 0
+
+
 def _labelled(spark):
     pick = random.Random(3)
     parts = {"en": ["th", "ing", "er", "ou", "wh"], "fr": ["eau", "que", "oi", "ç", "ê"]}

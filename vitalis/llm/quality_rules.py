@@ -11,12 +11,13 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 WINDOW_WORDS = 3
 
-# Measures that a document's group limits from above, with the least room each
-# limit leaves above the group's median: most clean groups have rates of zero,
-# where a limit from the spread alone would reject a single symbol.
-ROOM = {"symbol_rate": 0.15, "dup_line_rate": 0.5, "repeat_rate": 0.45, "word_length": 2.5}
-SPREADS = 6.0
-MIN_GROUP = 200
+# A limit is this multiple of the rate that three in four documents of the group stay below.
+TIMES = {"symbol_rate": 15.0, "dup_line_rate": 3.5, "repeat_rate": 14.0, "word_length": 1.4}
+USUAL = 0.75
+# A window found twice covers up to six words; a single find must not count against a text.
+ONE_REPEAT = 2 * WINDOW_WORDS
+# How many documents the wider group counts for when a group's own rate is mixed with it.
+PRIOR = 100
 SKETCH_K = 400
 GROUP = ["lang", "source"]
 
@@ -72,33 +73,37 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def _limits(measured: DataFrame) -> DataFrame:
-    """Upper limit of every measure for each language and source.
-
-    One quantile sketch per group and measure is built with partial aggregation,
-    so a source with a third of all rows is summed up where its rows lie.  Sketches
-    merge: a group of fewer than ``MIN_GROUP`` documents takes the limits of its
-    language, and a small language those of all documents.  The spread is taken
-    below the median, where junk at the upper end cannot widen it.
+    """Upper limit of every rate for each language and source.
+
+    One quantile sketch per group and rate is built with partial aggregation, so a
+    source with a third of all rows is summed up where its rows lie.  Sketches merge
+    into those of each language and of all documents.  A language's usual rate is
+    the geometric mean of its own and that of all documents, weighted by the number
+    of its documents against ``PRIOR``; a group's is mixed with its language's in the
+    same way.  So small groups lean on wider ones, and no limit jumps when one more
+    document arrives.
     """
     groups = measured.groupBy(*GROUP).agg(
-        F.lit(0).alias("everything"), F.count("*").alias("n"), *(F.kll_sketch_agg_double(m, SKETCH_K).alias(m) for m in ROOM)
+        F.lit(0).alias("everything"), F.count("*").alias("n"), *(F.kll_sketch_agg_double(m, SKETCH_K).alias(m) for m in TIMES)
     )
     # One row for each language and source, written so that the levels below don't read the documents again.
     groups = chosen = written(groups, "quality")
     for wider in ("lang", "everything"):
         merged = groups.groupBy(F.col(wider).alias(f"_{wider}")).agg(
-            F.sum("n").alias(f"n_{wider}"), *(F.kll_merge_agg_double(m, SKETCH_K).alias(f"{m}_{wider}") for m in ROOM)
+            F.sum("n").alias(f"n_{wider}"), *(F.kll_merge_agg_double(m, SKETCH_K).alias(f"{m}_{wider}") for m in TIMES)
         )
         chosen = chosen.join(merged, F.col(wider).eqNullSafe(F.col(f"_{wider}")))
+
+    def usual(sketch: str) -> Column:
+        return F.ln(F.kll_sketch_get_quantile_double(sketch, F.lit(USUAL)))
+
+    def mixed(own: Column, n: str, wide: Column) -> Column:
+        return (F.col(n) * own + PRIOR * wide) / (F.col(n) + PRIOR)
+
     out = [F.col(g).alias(f"group_{g}") for g in GROUP]
-    for m, room in ROOM.items():
-        sketch = (
-            F.when(F.col("n") >= MIN_GROUP, F.col(m))
-            .when(F.col("n_lang") >= MIN_GROUP, F.col(f"{m}_lang"))
-            .otherwise(F.col(f"{m}_everything"))
-        )
-        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
-        out.append((middle + F.greatest(F.lit(room), SPREADS * (middle - low))).alias(f"{m}_limit"))
+    for m, times in TIMES.items():
+        language = mixed(usual(f"{m}_lang"), "n_lang", usual(f"{m}_everything"))
+        out.append((times * F.exp(mixed(usual(m), "n", language))).alias(f"{m}_limit"))
     return chosen.select(*out)
 
 
@@ -110,11 +115,12 @@ def quality_verdicts(docs: DataFrame, keep_documents: bool = False) -> DataFrame
     ``base_failed`` (fewer than 50 words, or more than half of them repeated) and
     ``kept``; with ``keep_documents`` also ``document``, the whole input row.
     A document that passes the base check is kept unless a rate lies above the
-    limit of its language and source.  Null languages and sources are groups like
+    limit of its language and source, which such documents alone decide.  To every
+    count of symbols, repeated lines and repeated words one more find is added, so
+    that no rate is zero and a limit never forbids the first find in a long text.  Null languages and sources are groups like
     any other; a null, empty or blank text has no words and fails the base check;
     repeated rows are judged alike; an empty table gives an empty result.
     """
-    words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
     own = F.col("document") if keep_documents else F.struct(*(F.col(f"document.{c}") for c in ("doc_id", *GROUP)))
     measured = text_measures(docs).select(
         own.alias("document"),
@@ -124,19 +130,19 @@ def quality_verdicts(docs: DataFrame, keep_documents: bool = False) -> DataFrame
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        (F.col("n_symbols") / words).alias("symbol_rate"),
-        (F.col("n_dup_lines") / lines).alias("dup_line_rate"),
-        (F.col("n_repeat_words") / words).alias("repeat_rate"),
-        (F.col("word_chars") / words).alias("word_length"),
+        ((F.col("n_symbols") + 1) / (F.col("n_words") + 1)).alias("symbol_rate"),
+        ((F.col("n_dup_lines") + 1) / (F.col("n_lines") + 1)).alias("dup_line_rate"),
+        ((F.col("n_repeat_words") + ONE_REPEAT) / (F.col("n_words") + ONE_REPEAT)).alias("repeat_rate"),
+        (F.col("word_chars") / F.greatest("n_words", F.lit(1))).alias("word_length"),
     )
     measured = written(measured, "quality")
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     within = F.lit(True)
-    for m in ROOM:
+    for m in TIMES:
         within = within & (F.col(m) <= F.coalesce(f"{m}_limit", F.lit(float("inf"))))
     same = [F.col(g).eqNullSafe(F.col(f"group_{g}")) for g in GROUP]
     # Written first: where the groups are few, their known size lets the documents stay where they are.
-    return measured.join(written(_limits(measured), "quality"), same, "left").select(
+    return measured.join(written(_limits(measured.where(~base)), "quality"), same, "left").select(
         *(["document"] if keep_documents else []),
         "document.doc_id",
         "n_words",
