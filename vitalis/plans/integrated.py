@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from ..rules import (
     DASHBOARD_ONE_DECIMAL,
     DASHBOARD_TWO_DECIMALS,
     DATA_START,
+    HEADLINE_METRICS,
     HEIGHT_M,
     INTEGRATED_ROUNDING,
     JOURNAL_COLUMNS,
@@ -27,14 +28,14 @@ from ..rules import (
     RECOVERY_ZONE,
 )
 from ..sources.body import body_daily
-from ..sources.diary import nutrition_daily
+from ..sources.diary import NUTRITION_COLUMNS, nutrition_daily
 from ..sources.landed import Landed
 from .common import SNAPSHOT_AS_OF
 from .glucose import build_glucose_daily, readings_of
 from .journal import build_journal
 from .sleep import build_sleep_recovery
-from .training import build_training_load
-from .wellness import build_wellness_daily
+from .training import LOAD_COLUMNS, build_training_load, training_days
+from .wellness import WELLNESS_COLUMNS, build_wellness_daily
 
 K = "subject_id"
 KEYS = [K, "date"]
@@ -42,28 +43,49 @@ KEYS = [K, "date"]
 # Source tables of the integrated table, in column order.
 SOURCES = ["training", "sleep", "nutrition", "glucose", "wellness", "journal", "body"]
 
+# Tables without empty rows: they hold 0, or an empty answer, where nothing was recorded.
+NEVER_EMPTY = {"training", "nutrition", "wellness", "journal"}
 
-def daily_tables(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> dict[str, DataFrame]:
-    """The seven daily tables built from the landed tables under ``root``."""
+
+def daily_tables(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF,
+                 columns: Collection[str] | None = None) -> dict[str, DataFrame]:
+    """The seven daily tables built from the landed tables under ``root``.
+
+    With ``columns``, those a report needs, the training, nutrition and wellness
+    tables bring only persons and dates where they hold none of them, and read
+    nothing else of their documents.
+    """
     land = Landed(spark, root)
+
+    def needed(own: Collection[str]) -> bool:
+        return columns is None or not set(own).isdisjoint(columns)
+
+    def days(docs: DataFrame) -> DataFrame:
+        return docs.filter(F.col("date") >= F.lit(DATA_START)).select(*KEYS).distinct()
+
+    diary = land.diary_days
     return {
-        "training": build_training_load(land.activity_docs, as_of),
+        "training": (build_training_load if needed(LOAD_COLUMNS) else training_days)(land.activity_docs, as_of),
         "sleep": build_sleep_recovery(land.sleep_docs, land.recovery_docs),
-        "nutrition": nutrition_daily(land.diary_days, DATA_START, as_of),
+        "nutrition": nutrition_daily(diary, DATA_START, as_of) if needed(set(NUTRITION_COLUMNS) - set(KEYS))
+        else days(diary.filter(F.col("date") < F.lit(as_of))),
         "glucose": build_glucose_daily(readings_of(spark, root), land.sleep_docs),
-        "wellness": build_wellness_daily(land.wellness_docs, land.activity_docs),
+        "wellness": build_wellness_daily(land.wellness_docs, land.activity_docs) if needed(set(WELLNESS_COLUMNS) - set(KEYS))
+        else days(land.wellness_docs),
         "journal": build_journal(land.journal_answers, land.form_rows),
         "body": body_daily(land.body_pulls),
     }
 
 
-def integrate(tables: Mapping[str, DataFrame], start: dt.date = DATA_START) -> DataFrame:
+def integrate(tables: Mapping[str, DataFrame], start: dt.date = DATA_START, columns: Collection[str] | None = None) -> DataFrame:
     """One row per person and date present in any daily table, from ``start`` on.
 
     The vendor ``tss`` and the ``sleep_id`` are dropped, journal answers are
     standardised to Yes / No / empty, values are rounded half-even by the
     integrated rounding rules, and rows with nothing but keys are dropped
-    (an empty answer counts as a value).
+    (an empty answer counts as a value).  Empty rows go before the tables meet, and
+    only in tables that can have them.  With ``columns`` the result has the same rows
+    but only these columns, and no others are shuffled.
 
     The seven tables share the key ``(subject_id, date)`` and each is unique on
     it, so the outer join is written as a union followed by one grouping: a
@@ -81,15 +103,16 @@ def integrate(tables: Mapping[str, DataFrame], start: dt.date = DATA_START) -> D
             t = t.drop("sleep_id")
         if name == "journal":
             t = t.select(*KEYS, *[standardize_answer(F.col(c)).alias(c) for c in t.columns if c not in KEYS])
-        prepared.append(t)
-    columns = []
+        t = t if name in NEVER_EMPTY else drop_empty_rows(t, KEYS)
+        prepared.append(t if columns is None else t.select(*KEYS, *[c for c in t.columns if c in columns]))
+    values = []
     for t in prepared:
-        columns += [c for c in t.columns if c not in KEYS and c not in columns]
+        values += [c for c in t.columns if c not in KEYS and c not in values]
     union = prepared[0]
     for t in prepared[1:]:
         union = union.unionByName(t, allowMissingColumns=True)
-    merged = union.groupBy(*KEYS).agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
-    return drop_empty_rows(round_columns(merged, INTEGRATED_ROUNDING), KEYS)
+    merged = union.groupBy(*KEYS).agg(*[F.first(c, ignorenulls=True).alias(c) for c in values])
+    return round_columns(merged, INTEGRATED_ROUNDING)
 
 
 def dashboard(integrated: DataFrame, height_m: float = HEIGHT_M) -> DataFrame:
@@ -129,13 +152,19 @@ def daily_zones(integrated: DataFrame) -> DataFrame:
     )
 
 
-def integrated_daily_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-    return integrate(daily_tables(spark, root, as_of))
+def integrated_daily_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF,
+                         columns: Collection[str] | None = None) -> DataFrame:
+    return integrate(daily_tables(spark, root, as_of, columns), columns=columns)
 
 
 def dashboard_daily_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
     return dashboard(integrated_daily_job(spark, root, as_of))
 
 
+def headline_metrics(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
+    """The reporting table with the headline metrics alone; these keep their names in it."""
+    return dashboard(integrated_daily_job(spark, root, as_of, HEADLINE_METRICS)).select(*KEYS, *HEADLINE_METRICS)
+
+
 def daily_zones_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-    return daily_zones(integrated_daily_job(spark, root, as_of))
+    return daily_zones(integrated_daily_job(spark, root, as_of, ["recovery_score", "calories_net", "mean_glucose"]))

@@ -25,7 +25,7 @@ from ..rules import (
     WEEK_ROWS,
 )
 from .common import SNAPSHOT_AS_OF
-from .integrated import dashboard_daily_job, integrated_daily_job
+from .integrated import headline_metrics, integrated_daily_job
 
 K = "subject_id"
 
@@ -211,7 +211,8 @@ def overview_labels(trends: DataFrame) -> DataFrame:
 
 def scorecard_block_job(block: str):
     def job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-        return scorecard(integrated_daily_job(spark, root, as_of), block)
+        metrics = [metric for metric, of, *_ in SCORECARD if of == block]
+        return scorecard(integrated_daily_job(spark, root, as_of, metrics), block)
     job.__name__ = f"scorecard_{block}_job"
     job.__doc__ = f"Scorecard block '{block}' over the integrated table."
     return job
@@ -223,19 +224,19 @@ scorecard_nutrition_job = scorecard_block_job("nutrition")
 
 
 def scorecard_digest_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-    return scorecard_digest(integrated_daily_job(spark, root, as_of))
+    return scorecard_digest(integrated_daily_job(spark, root, as_of, [metric for metric, _ in SCORECARD_NAMES]))
 
 
 def target_status_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-    return target_statuses(dashboard_daily_job(spark, root, as_of))
+    return target_statuses(headline_metrics(spark, root, as_of))
 
 
 def overview_cards_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-    return overview_cards(dashboard_daily_job(spark, root, as_of))
+    return overview_cards(headline_metrics(spark, root, as_of))
 
 
 def overview_weekly_trends_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-    return overview_weekly_trends(dashboard_daily_job(spark, root, as_of))
+    return overview_weekly_trends(headline_metrics(spark, root, as_of))
 
 
 def overview_labels_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:

@@ -30,6 +30,7 @@ from ..sources.landed import Landed
 from .common import SNAPSHOT_AS_OF
 
 K = "subject_id"
+LOAD_COLUMNS = ["TSS", "CTL", "ATL", "TSB"]
 log = logging.getLogger(__name__)
 FEATURE_COLUMNS = [
     "subject_id", "date", "types", "category", "is_trail", "tss", "training_load",
@@ -116,6 +117,13 @@ def build_training_load(activity_docs: DataFrame, as_of: dt.date, start: dt.date
     return training_load_from_records(w, as_of, start)
 
 
+def training_days(activity_docs: DataFrame, as_of: dt.date, start: dt.date = DATA_START) -> DataFrame:
+    """Persons and dates of :func:`build_training_load`, from the workouts' start times alone."""
+    dates = latest_workouts(activity_docs, [K, "startTimeLocal"]).select(K, workout_date().alias("date"))
+    first = dates.filter((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(as_of))).groupBy(K).agg(F.min("date").alias("first"))
+    return first.select(K, F.explode(F.sequence("first", F.lit(as_of))).alias("date"))
+
+
 def daily_scores(records: DataFrame) -> DataFrame:
     """``subject_id, date, TSS`` of every workout day from clean workout rows."""
     daily = records.groupBy(K, "date").agg(
