@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from vitalis.llm import language_id, language_model, packing, pieces, quality_rules, repeats, simhash, text_quality, topk, warc
-from vitalis.llm.common import read_table
+from vitalis.llm.common import labelled_sample, read_table
 from vitalis.llm.components import connected_components
 from vitalis.llm.suffix_array import repeated_windows, suffix_order
 
@@ -210,6 +210,17 @@ def test_rules_agree_with_labels(spark, data_dir):
     assert judged.where("quality = 1 and not base_failed and not kept").count() == 0
 
 
+def test_sample_holds_the_smallest_hashes_of_each_class(spark):
+    """A large class, a small one, and rows without an id or a class."""
+    classes = spark.range(30000).selectExpr("id as doc_id", "if(id % 1000 = 0, 'rare', if(id % 7 = 0, null, 'common')) as label")
+    classes = classes.union(spark.sql("select cast(null as long), 'rare'"))
+    found = labelled_sample(spark.range(30000).selectExpr("id as doc_id", "'x' as text"), classes, 100)
+    hashes = [(r.label, r.hash, r.doc_id) for r in classes.dropna().withColumn("hash", F.xxhash64("doc_id")).collect()]
+    expected = {(k, label) for label in ("rare", "common") for _, _, k in sorted(h for h in hashes if h[0] == label)[:100]}
+    assert sorted((r.doc_id, r.label) for r in found.collect()) == sorted(expected)
+    assert len(expected) == 130
+
+
 def _labelled(spark):
     pick = random.Random(3)
     parts = {"en": ["th", "ing", "er", "ou", "wh"], "fr": ["eau", "que", "oi", "ç", "ê"]}

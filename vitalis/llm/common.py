@@ -50,12 +50,18 @@ def labelled_sample(docs: DataFrame, classes: DataFrame, per_class: int) -> Data
 
     ``classes`` has ``doc_id`` and ``label``; rows with a null in either are left
     out.  The documents are those with the smallest hash of their id, so the choice
-    is stable and independent of partitions.  Only the chosen ids, a bounded
-    number for each class, are sent to the scan of the texts.
+    is stable and independent of partitions.  Hashes are spread evenly, so a class of
+    any size is first cut to about twice as many rows as wanted, where they lie; only
+    these are ranked.  Only the chosen ids, a bounded number for each class, are sent
+    to the scan of the texts.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    known = classes.where("doc_id is not null and label is not null").select("doc_id", "label", F.xxhash64("doc_id").alias("hash"))
+    sizes = known.groupBy("label").agg(F.count("*").alias("size"))  # one row for each class
+    early = F.col("size") * (F.col("hash") / 2.0**64 + 0.5) <= 2 * per_class + 100
+    order = Window.partitionBy("label").orderBy("hash", "doc_id")
     chosen = (
-        classes.where("doc_id is not null and label is not null")
+        known.join(F.broadcast(sizes), "label")
+        .where(early)
         .select("doc_id", "label", F.row_number().over(order).alias("place"))
         .where(F.col("place") <= per_class)
         .drop("place")

@@ -392,18 +392,19 @@ def remove_repeats(docs: DataFrame, summary: bool = False) -> DataFrame:
     sources = asked.groupBy("part").applyInArrow(releasing(_first_owners), "block string, part int, sources binary")
     pieces = written(sources.groupBy("block").applyInArrow(releasing(_cut_pieces), PIECES), "repeats", compression="zstd")
     large = F.col("size") > LARGE_BYTES
-    # The list has one first document at most for every LARGE_BYTES of text.
-    usual, many, sources = pieces.groupBy("source").agg(F.sum(F.length("text")).alias("size")).agg(
-        F.sum(F.when(~large, F.col("size"))), F.sum(F.when(large, F.col("size"))), F.collect_list(F.when(large, F.col("source")))
-    ).first()
+    sizes = pieces.groupBy("source").agg(F.sum(F.length("text")).alias("size"))
+    # A row for each first document with too many, and one without a source for all others.
+    sizes = written(sizes.groupBy(F.when(large, F.col("source")).alias("source")).agg(F.sum("size").alias("size")), "repeats")
+    usual, many = sizes.agg(*(F.sum(F.when(x, F.col("size"))) for x in (F.col("source").isNull(), F.col("source").isNotNull()))).first()
+    frequent = sizes.where("source is not null").select("source")
     buckets = max(1, -(-(usual or 0) // BUCKET_BYTES))
     repeats = (
-        pieces.where(~F.col("source").isin(sources))
+        pieces.join(frequent, "source", "left_anti")
         .groupBy(F.pmod(F.xxhash64("source"), F.lit(buckets)).alias("bucket"))
         .applyInArrow(releasing(_find_repeats), REPEATS)
     )
-    if sources:
-        repeats = repeats.union(_compare_windows(pieces.where(F.col("source").isin(sources)), many))
+    if many:
+        repeats = repeats.union(_compare_windows(pieces.join(frequent, "source", "left_semi"), many))
     rest = [f for f in docs.schema if f.name not in ("doc_id", "text")]
     schema = SUMMARY if summary else StructType([docs.schema["doc_id"], StructField("text", StringType()), *rest])
     return (
