@@ -136,6 +136,16 @@ def test_near_pairs_equal_all_pairs(spark, max_bits):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_search_for_near_pairs_broadcasts_nothing(spark, tmp_path):
+    """A file of a few kilobytes gives 30 times its rows to the search, so its size says little."""
+    spark.range(1000).select(F.xxhash64("id").alias("bits")).write.parquet(str(tmp_path / "prints"))
+    assert "Broadcast" not in _plan(simhash.near_pairs(spark.read.parquet(str(tmp_path / "prints"))))
+
+
 def test_simhash_groups(docs):
     def fingerprint(text):
         words = text.encode().lower().split()

@@ -115,8 +115,9 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             budget = (step + 1) * max_bits // len(cuts)
             kept = kept & (F.bit_count(_rotated(unlike, first).bitwiseAND(_long((1 << length) - 1))) <= budget)
         within = F.when(F.col("start") == k, kept).otherwise(within)
+    # Spark takes either side for as small as the fingerprints it is made of, so it must be told not to broadcast one.
     # Equal keys are found from both sides, turned ones from the odd side only.
-    found = stored.join(looks, ["start", "key"]).where((F.col("a") < F.col("b")) | (F.col("turned") & (F.col("a") != F.col("b"))))
+    found = stored.hint("merge").join(looks, ["start", "key"]).where((F.col("a") < F.col("b")) | (F.col("turned") & (F.col("a") != F.col("b"))))
     return found.where(within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -137,9 +138,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     pairs = near_pairs(nodes.select("bits"), max_bits)
     first = nodes.select(F.col("bits").alias("a"), F.col("first_id").alias("first_a"))
     other = nodes.select(F.col("bits").alias("b"), F.col("first_id").alias("first_b"))
-    links = pairs.join(first, "a").join(other, "b").select("first_a", "first_b")
+    links = pairs.join(first.hint("merge"), "a").join(other.hint("merge"), "b").select("first_a", "first_b")
     groups = connected_components(links)
-    named = nodes.join(groups, nodes.first_id == groups.node, "left").select(
+    named = nodes.join(groups.hint("merge"), nodes.first_id == groups.node, "left").select(
         "bits", F.coalesce("component", "first_id").alias("component_id")
     )
     return prints.join(named, "bits").select(
