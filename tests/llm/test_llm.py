@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vitalis.llm import language_id, language_model, packing, pieces, quality_rules, repeats, simhash, text_quality, topk, warc
 from vitalis.llm.common import labelled_sample, read_table
-from vitalis.llm.components import connected_components
+from vitalis.llm.components import _starred, connected_components
 from vitalis.llm.suffix_array import repeated_windows, suffix_order
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, kept string, ids string, component string"
@@ -121,6 +121,12 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_star_steps_broadcast_nothing(spark, tmp_path):
+    spark.range(1, 1000).select(F.col("id").alias("node"), (F.col("id") - 1).alias("low")).write.parquet(str(tmp_path / "edges"))
+    edges = spark.read.parquet(str(tmp_path / "edges"))
+    assert all("Broadcast" not in _plan(_starred(edges, both_ways)) for both_ways in (True, False))
+
+
 @pytest.mark.parametrize("max_bits", [1, 2, 3])
 def test_near_pairs_equal_all_pairs(spark, max_bits):
     pick = random.Random(max_bits)

@@ -20,7 +20,7 @@ def _starred(edges: DataFrame, both_ways: bool) -> DataFrame:
     centre = pairs.groupBy("node").agg(F.min("low").alias("centre"))
     if both_ways:
         centre = centre.withColumn("centre", F.least("node", "centre"))
-    moved = pairs.join(centre, "node")
+    moved = pairs.join(centre.hint("merge"), "node")  # a graph grows with its table; it is never broadcast
     if both_ways:
         moved = moved.where("low > node").select(F.col("low").alias("node"), F.col("centre").alias("low"))
     else:
