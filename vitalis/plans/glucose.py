@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -72,14 +73,25 @@ def build_glucose_daily(readings: DataFrame, sleep_docs: DataFrame) -> DataFrame
     return glucose_after_waking(readings, wake_times(sleep_docs))
 
 
+def _place_in_day(time: Column, seq: Column) -> Column:
+    """A number that orders the readings of one day by time, then ``seq`` (NULL first)."""
+    micros = (F.hour(time) * 60 + F.minute(time)) * F.lit(60_000_000).cast("long") + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
+    number = F.coalesce(seq.cast("decimal(20,0)"), F.lit(Decimal(-(2**63) - 1)))
+    return micros.cast("decimal(12,0)") * F.lit(Decimal(2 * 10**19)) + number
+
+
 def glucose_after_waking(readings: DataFrame, wakes: DataFrame) -> DataFrame:
-    """Daily statistics (see :func:`build_glucose_daily`) from readings and wake times."""
-    after = readings.join(wakes, [K, "date"], "inner").filter(F.col("datetime") >= F.col("wake"))
+    """Daily statistics (see :func:`build_glucose_daily`) from readings and wake times.
+
+    Readings are never sorted: they pass by the few wake times of their partition, and
+    time and ``seq`` make one number, which a hash aggregate can keep.
+    """
+    after = readings.join(wakes.hint("shuffle_hash"), [K, "date"], "inner").filter(F.col("datetime") >= F.col("wake"))
     return after.groupBy(K, "date").agg(
         F.avg("glucose").alias("mean_glucose"),
         F.stddev_samp("glucose").alias("std_glucose"),
         F.max("glucose").alias("max_glucose"),
-        F.min_by("glucose", F.struct("datetime", "seq")).alias("wake_up_glucose"),
+        F.min_by("glucose", _place_in_day(F.col("datetime"), F.col("seq"))).alias("wake_up_glucose"),
     )
 
 
