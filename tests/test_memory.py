@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from vitalis.operators.dedup import latest_by
 from vitalis.plans.glucose import glucose_after_waking
 
 DAY = dt.date(2025, 1, 2)
@@ -11,6 +12,16 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _before_shuffle(df):
+    return _plan(df).split("Exchange", 1)[1]
+
+
+def test_latest_rows_are_not_sorted_before_the_shuffle(spark):
+    rows = latest_by(spark.createDataFrame([(1, "a", 1), (1, "b", 2), (None, "c", 1)], "id long, text string, landed long"), ["id"], ["landed"])
+    assert "Sort" not in _before_shuffle(rows)
+    assert sorted(rows.collect(), key=str) == [(1, "b", 2), (None, "c", 1)]
+
+
 def test_readings_are_not_sorted(spark):
     """The first reading is the earliest by parts of a second, then by the smallest number; one without a number comes first."""
     at = dt.datetime(2025, 1, 2, 7, 30)
