@@ -4,6 +4,7 @@ import datetime as dt
 
 from vitalis.operators.dedup import latest_by
 from vitalis.plans.glucose import glucose_after_waking
+from vitalis.plans.integrated import integrate
 
 DAY = dt.date(2025, 1, 2)
 
@@ -33,3 +34,12 @@ def test_readings_are_not_sorted(spark):
     daily = glucose_after_waking(readings, wakes)
     assert "Sort" not in _plan(daily)
     assert {r.subject_id: (r.wake_up_glucose, r.mean_glucose) for r in daily.collect()} == {1: (100.0, 90.0), 2: (70.0, 75.0)}
+
+
+def test_daily_tables_are_not_sorted_before_they_meet(spark):
+    """A value that two tables have comes from the first one that knows it."""
+    sleep = spark.createDataFrame([(1, DAY, "23:10", None), (2, DAY, "22:00", 1.0)], "subject_id long, date date, sleep_time string, weight double")
+    body = spark.createDataFrame([(1, DAY, 80.0), (2, DAY, 70.0), (3, DAY, 60.0)], "subject_id long, date date, weight double")
+    days = integrate({"sleep": sleep, "body": body})
+    assert "Sort" not in _before_shuffle(days)
+    assert sorted(map(tuple, days.collect())) == [(1, DAY, "23:10", 80.0), (2, DAY, "22:00", 1.0), (3, DAY, None, 60.0)]

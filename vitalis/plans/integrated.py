@@ -90,7 +90,8 @@ def integrate(tables: Mapping[str, DataFrame], start: dt.date = DATA_START, colu
     The seven tables share the key ``(subject_id, date)`` and each is unique on
     it, so the outer join is written as a union followed by one grouping: a
     single shuffle, where a chain of full outer joins would reshuffle the
-    growing result at every step.
+    growing result at every step.  A row of the union holds its own table's values
+    as one struct, not a null for each column of the others, so it is sorted cheaply.
     """
     prepared = []
     for name in SOURCES:
@@ -105,13 +106,17 @@ def integrate(tables: Mapping[str, DataFrame], start: dt.date = DATA_START, colu
             t = t.select(*KEYS, *[standardize_answer(F.col(c)).alias(c) for c in t.columns if c not in KEYS])
         t = t if name in NEVER_EMPTY else drop_empty_rows(t, KEYS)
         prepared.append(t if columns is None else t.select(*KEYS, *[c for c in t.columns if c in columns]))
-    values = []
-    for t in prepared:
-        values += [c for c in t.columns if c not in KEYS and c not in values]
-    union = prepared[0]
-    for t in prepared[1:]:
+    holders: dict[str, list[str]] = {}
+    for k, t in enumerate(prepared):
+        for c in t.columns:
+            if c not in KEYS:
+                holders.setdefault(c, []).append(f"_{k}")
+    packed = [t.select(*KEYS, F.struct(F.lit(True).alias("_there"), *[c for c in t.columns if c not in KEYS]).alias(f"_{k}")) for k, t in enumerate(prepared)]
+    union = packed[0]
+    for t in packed[1:]:
         union = union.unionByName(t, allowMissingColumns=True)
-    merged = union.groupBy(*KEYS).agg(*[F.first(c, ignorenulls=True).alias(c) for c in values])
+    rows = union.repartition(*KEYS).groupBy(*KEYS).agg(*[F.first(f"_{k}", ignorenulls=True).alias(f"_{k}") for k in range(len(packed))])
+    merged = rows.select(*KEYS, *[F.coalesce(*[F.col(f"{k}.{c}") for k in ks]).alias(c) for c, ks in holders.items()])
     return round_columns(merged, INTEGRATED_ROUNDING)
 
 
