@@ -416,6 +416,25 @@ def test_pieces_equal_the_library_and_decode(spark, docs):
     assert {r.doc_id: list(r.ids) for r in rows} == dict(enumerate(map(library.encode, long)))
 
 
+def test_blocks_of_tokens_stay_where_they_were_written(spark, docs):
+    plan = pieces.encode_texts(docs, pieces.read_pieces(spark))._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(block" in line]
+    assert len(moved) == 1 and "tokens" not in moved[0]  # only the words' ids
+
+
+def test_returned_ids_are_in_the_order_of_the_words(monkeypatch):
+    monkeypatch.setattr(pieces, "RETURNED_WORDS", 5)
+    pa, pick = pieces.pa, random.Random(4)
+    expected = {block: [[pick.randrange(32000) for _ in range(pick.randint(1, 4))] for _ in range(9)] for block in (3, 1 << 33)}
+    words = [([{"block": block, "number": k}], ids) for block, lists in expected.items() for k, ids in enumerate(lists)]
+    pick.shuffle(words)
+    places = pa.array([w[0] for w in words], pa.list_(pa.struct({"block": pa.int64(), "number": pa.int32()})))
+    batch = pa.RecordBatch.from_arrays([places, pa.array([w[1] for w in words], pa.list_(pa.int32()))], ["places", "ids"])
+    rows = pa.Table.from_batches(pieces._return_ids(batch.slice(k, 4) for k in range(0, len(words), 4)))
+    for block, lists in expected.items():
+        assert pieces._returned(rows.filter(pieces.pc.equal(rows["block"], block))).to_pylist() == lists
+
+
 def test_best_path_equals_enumeration(spark):
     scores = {"a": -2.0, "b": -2.0, "ab": -3.0, "ba": -3.5, "aba": -4.0, "bb": -4.5, "▁": -1.0}
     rows = [(k, p, s, "text") for k, (p, s) in enumerate(scores.items())] + [(50 + k, f"<0x{k:02X}>", 0.0, "byte") for k in range(256)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import functools
 import inspect
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,6 +36,18 @@ def written(df: DataFrame, job: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_by(df: DataFrame, job: str, key: str, **options: str) -> DataFrame:
+    """As :func:`written`, but in buckets by ``key``: grouping or joining the copy by it moves none of its rows."""
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    name = f"{job}_{os.path.basename(path)}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.options(**options, path=path).bucketBy(parts, key).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the catalog forgets the name; the files stay
+    return table
+
+
 def fold(key: Column, folds: int) -> Column:
     """Number of the fold (0 to ``folds - 1``) that a key's text falls into by CRC-32."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds

@@ -14,13 +14,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import pack_array, read_table, sliced, unpack_array, written
+from .common import pack_array, read_table, release_memory, releasing, sliced, unpack_array, written_by
 
 BLANK = "▁"
 BLOCK_TEXTS = 5000
 STEP = 1 << 20
 # Parts of words of more characters than this are encoded one by one, not as joins.
 LONGEST_PART = 4096
+# Ids of so many words of blocks go back together.
+RETURNED_WORDS = 1 << 18
 START_BITS, LENGTH_BITS, ID_BITS = 13, 6, 21
 NO_ID = (1 << ID_BITS) - 1
 BLOCKS = "block long, doc_ids array<long>, lengths array<int>, tokens binary, words array<string>, longest int"
@@ -251,14 +253,20 @@ def _gather_blocks(docs: DataFrame, cuts: np.ndarray) -> DataFrame:
                 begins[k + 1 : k + 1 + STEP] = cuts[data[k : k + len(after)], after]
             begins[ends[:-1][np.diff(ends) > 0]] = True
             starts = np.flatnonzero(begins).astype(np.int32)
+            del begins
             offsets = pa.py_buffer(np.append(starts, np.int32(len(data))))
             parts = pa.StringArray.from_buffers(len(starts), offsets, pa.py_buffer(data)).dictionary_encode()
+            # The most frequent parts get the lowest numbers, which compress best.
+            numbers = parts.indices.to_numpy()
+            order = np.argsort(-np.bincount(numbers, minlength=len(parts.dictionary)), kind="stable")
+            places = np.empty(len(order), "<u4")
+            places[order] = np.arange(len(order))
             columns = [
                 pa.array([(TaskContext.get().partitionId() << 32) + number]),
                 pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())),
                 pa.array([np.diff(np.searchsorted(starts, ends))], pa.list_(pa.int32())),
-                pa.array([pack_array(parts.indices.to_numpy().astype("<u4"))], pa.binary()),
-                pa.ListArray.from_arrays(pa.array([0, len(parts.dictionary)], pa.int32()), parts.dictionary),
+                pa.array([pack_array(places[numbers])], pa.binary()),
+                pa.ListArray.from_arrays(pa.array([0, len(order)], pa.int32()), parts.dictionary.take(pa.array(order))),
                 pa.array([np.diff(np.append(starts, len(data))).max(initial=0)], pa.int32()),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["block", "doc_ids", "lengths", "tokens", "words", "longest"])
@@ -266,36 +274,83 @@ def _gather_blocks(docs: DataFrame, cuts: np.ndarray) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, BLOCKS)
 
 
+def _return_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From ``places`` and ``ids`` of words, rows for the blocks: many words' numbers, lengths and ids packed in each."""
+    waiting: list[pa.Table] = []
+
+    def packed() -> pa.RecordBatch:
+        found = pa.concat_tables(waiting).sort_by([("block", "ascending"), ("number", "ascending")]).combine_chunks()
+        waiting.clear()
+        blocks, numbers = found["block"].to_numpy(), found["number"].to_numpy()
+        ids = found["ids"].combine_chunks()
+        lengths = ids.value_lengths().to_numpy(zero_copy_only=False)
+        ends, ids = np.concatenate([[0], np.cumsum(lengths)]), ids.flatten().to_numpy()
+        begins = np.flatnonzero(np.diff(blocks, prepend=blocks[0] - 1))
+        rows = []
+        for a, b in zip(begins, [*begins[1:], len(blocks)], strict=True):
+            steps = np.diff(numbers[a:b], prepend=0)
+            rows.append(pack_array(np.concatenate([steps, lengths[a:b], ids[ends[a] : ends[b]]]).astype("<u4")))
+        sizes = np.diff(begins, append=len(blocks)).astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(blocks[begins]), pa.array(sizes), pa.array(rows, pa.binary())], ["block", "n", "found"])
+
+    for batch in batches:
+        places = batch["places"]
+        owners = np.repeat(np.arange(len(batch)), places.value_lengths().to_numpy(zero_copy_only=False))
+        block, number = places.flatten().flatten()
+        waiting.append(pa.table({"block": block, "number": number, "ids": batch["ids"].take(pa.array(owners))}))
+        if sum(map(len, waiting)) >= RETURNED_WORDS:
+            yield packed()
+    if sum(map(len, waiting)):
+        yield packed()
+    release_memory()
+
+
+def _returned(rows: pa.Table) -> pa.ListArray:
+    """Ids of a block's words in the order of their numbers, from the rows of :func:`_return_ids`."""
+    numbers, lengths, ids = [np.zeros(0, int)], [np.zeros(1, int)], [np.zeros(0, "<u4")]
+    for n, data in zip(rows["n"].to_pylist(), rows["found"], strict=True):
+        values = unpack_array(data.as_buffer(), "<u4")
+        numbers.append(np.cumsum(values[:n]))
+        lengths.append(values[n : 2 * n])
+        ids.append(values[2 * n :])
+    offsets = np.cumsum(np.concatenate(lengths)).astype(np.int32)
+    found = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
+    return found.take(pa.array(np.argsort(np.concatenate(numbers))))
+
+
 def encode_texts(docs: DataFrame, pieces: DataFrame, merges: bool = True) -> DataFrame:
     """(``doc_id``, ``ids``): every text in piece ids, as the SentencePiece library gives them.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Only distinct
     words go through the lattice: texts are gathered into blocks, each block's words
-    are encoded with those of all others, and their ids come back to the block.
+    are encoded with those of all others, and their ids come back to the block, which
+    stays where it was written.
     A null or empty text has no ids; repeated rows are encoded alike; an empty
     table gives an empty result.  Stretches of over ``LONGEST_PART`` characters in which
     any two neighbours may be joined, such as a line of one letter, are encoded whole by
     :func:`encode_long_words`.
     """
-    blocks = written(_gather_blocks(docs, _cuts(pieces)), "pieces", compression="zstd")
+    blocks = written_by(_gather_blocks(docs, _cuts(pieces)), "pieces", "block", compression="zstd")
     long = F.length("word") > LONGEST_PART
 
     def distinct(blocks: DataFrame, chosen: Column) -> DataFrame:
         words = blocks.select("block", F.posexplode("words").alias("number", "word")).where(chosen)
-        return words.groupBy(F.translate("word", " ", BLANK).alias("word")).agg(F.collect_list(F.struct("block", "number")).alias("places"))
+        # Few words repeat within a task: lists made before the shuffle would only be longer rows.
+        words = words.withColumn("word", F.translate("word", " ", BLANK)).repartition("word")
+        return words.groupBy("word").agg(F.collect_list(F.struct("block", "number")).alias("places"))
 
     rare = distinct(blocks.where(F.col("longest") > LONGEST_PART), long)
     encoded = encode_words(distinct(blocks, ~long), pieces, merges).union(encode_long_words(rare, pieces, merges))
-    encoded = encoded.select(F.inline("places"), "ids")
+    encoded = encoded.select("places", "ids").mapInArrow(_return_ids, "block long, n int, found binary")
 
+    @releasing
     def run(own: pa.Table, found: pa.Table) -> pa.Table:
         row = own.to_pylist()[0]
-        found = found.sort_by("number")["ids"].combine_chunks()
+        found = _returned(found)
         tokens = pa.array(unpack_array(row["tokens"], "<u4"))
         ids = found.take(tokens) if len(tokens) else pa.array([], pa.list_(pa.int32()))
         # Ends of the texts, first in words and then in ids.
-        ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))]) if len(ids) else np.zeros(1)
-        cuts = ends[np.cumsum([0, *row["lengths"]])].astype(np.int32)
+        cuts = ids.offsets.to_numpy()[np.cumsum([0, *row["lengths"]])]
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": pa.ListArray.from_arrays(cuts, ids.flatten())})
 
     return (
