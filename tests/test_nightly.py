@@ -89,3 +89,16 @@ def test_negative_load_fails_the_run(spark, data_dir, work, monkeypatch):
     with pytest.raises(TrainingLoadError):
         nightly.nightly_refresh(spark, root, out, AS_OF)
     assert nightly.next_run(spark, state, AS_OF)[0] != out
+
+
+def test_latest_diaries_are_found_once(spark, data_dir, monkeypatch):
+    class Reached(Exception):
+        pass
+
+    def foods(days):
+        assert "Exchange" not in days._jdf.queryExecution().executedPlan().toString()
+        raise Reached
+
+    monkeypatch.setattr(nightly, "food_entries", foods)
+    with pytest.raises(Reached):
+        nightly.nightly_refresh(spark, os.path.join(data_dir, "odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp"))

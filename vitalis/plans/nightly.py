@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..operators.refresh import upsert
 from ..rules import DATA_START
-from ..session import file_system, is_finished, shared_dir
+from ..session import file_system, is_finished, materialize, shared_dir
 from ..sources.activity import activity_records
 from ..sources.body import body_daily
 from ..sources.diary import food_entries, latest_diary, shape_nutrition
@@ -113,6 +113,8 @@ def nightly_refresh(
     merged("recovery_scores", recovery_scores(docs["recovery_docs"]), ["sleep_id"])
     merged("wellness_stats", wellness_stats(docs["wellness_docs"]), ["subject_id", "date"])
     diary = latest_diary(docs["diary_days"])
+    if not all(is_finished(spark, os.path.join(out, name)) for name in ("diary_totals", "food_entries")):
+        diary = materialize(diary, "latest_diary")  # both need the long meals, which are shuffled once
     merged("diary_totals", shape_nutrition(diary), ["subject_id", "date"])
 
     def foods():
