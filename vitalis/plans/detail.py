@@ -12,7 +12,7 @@ from ..sources.diary import latest_meals
 from ..sources.landed import Landed
 from .common import SNAPSHOT_AS_OF
 from .glucose import readings_of, reading_zone
-from .integrated import daily_tables, daily_zones, integrate
+from .integrated import daily_tables, daily_tasks, daily_zones, integrate
 from .nutrition import meal_food_names, meal_totals
 from .sleep import sleep_intervals
 
@@ -69,5 +69,5 @@ def day_detail(integrated: DataFrame, readings: DataFrame, latest_days: DataFram
 
 
 def day_detail_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-    integrated = materialize(integrate(daily_tables(spark, root, as_of)))
+    integrated = materialize(integrate(daily_tables(spark, root, as_of), tasks=daily_tasks(spark, root)))
     return day_detail(integrated, readings_of(spark, root), latest_meals(Landed(spark, root).diary_days))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bands import zone_above, zone_below
 from ..functions.numeric import round_half_even
+from ..operators.dedup import dealt_out
 from ..operators.tables import conform, drop_empty_rows, round_columns
 from ..functions.text import standardize_answer
 from ..rules import (
@@ -43,10 +44,19 @@ KEYS = [K, "date"]
 # Source tables of the integrated table, in column order.
 SOURCES = ["training", "sleep", "nutrition", "glucose", "wellness", "journal", "body"]
 
+# Landed tables that the daily tables are built from.
+DAILY_SOURCES = ["sleep_docs", "recovery_docs", "activity_docs", "wellness_docs", "body_pulls", "diary_days", "glucose_export",
+                 "journal_answers", "form_rows"]
+
 # Tables without empty rows: they hold 0, or an empty answer, where nothing was recorded.
 NEVER_EMPTY = {"training", "nutrition", "wellness", "journal"}
 
 
+def daily_tasks(spark: SparkSession, root: str) -> int:
+    """How many tasks share the rows of the daily tables, so that none sorts more as the landed tables grow."""
+    return Landed(spark, root).tasks(DAILY_SOURCES)
+
+
 def daily_tables(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF,
                  columns: Collection[str] | None = None) -> dict[str, DataFrame]:
     """The seven daily tables built from the landed tables under ``root``.
@@ -55,7 +65,7 @@ def daily_tables(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF
     tables bring only persons and dates where they hold none of them, and read
     nothing else of their documents.
     """
-    land = Landed(spark, root)
+    land, tasks = Landed(spark, root), daily_tasks(spark, root)
 
     def needed(own: Collection[str]) -> bool:
         return columns is None or not set(own).isdisjoint(columns)
@@ -67,17 +77,18 @@ def daily_tables(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF
     return {
         "training": (build_training_load if needed(LOAD_COLUMNS) else training_days)(land.activity_docs, as_of),
         "sleep": build_sleep_recovery(land.sleep_docs, land.recovery_docs),
-        "nutrition": nutrition_daily(diary, DATA_START, as_of) if needed(set(NUTRITION_COLUMNS) - set(KEYS))
+        "nutrition": nutrition_daily(diary, DATA_START, as_of, tasks) if needed(set(NUTRITION_COLUMNS) - set(KEYS))
         else days(diary.filter(F.col("date") < F.lit(as_of))),
         "glucose": build_glucose_daily(readings_of(spark, root), land.sleep_docs),
-        "wellness": build_wellness_daily(land.wellness_docs, land.activity_docs) if needed(set(WELLNESS_COLUMNS) - set(KEYS))
+        "wellness": build_wellness_daily(land.wellness_docs, land.activity_docs, tasks=tasks) if needed(set(WELLNESS_COLUMNS) - set(KEYS))
         else days(land.wellness_docs),
-        "journal": build_journal(land.journal_answers, land.form_rows),
-        "body": body_daily(land.body_pulls),
+        "journal": build_journal(land.journal_answers, land.form_rows, tasks),
+        "body": body_daily(land.body_pulls, tasks),
     }
 
 
-def integrate(tables: Mapping[str, DataFrame], start: dt.date = DATA_START, columns: Collection[str] | None = None) -> DataFrame:
+def integrate(tables: Mapping[str, DataFrame], start: dt.date = DATA_START, columns: Collection[str] | None = None,
+              tasks: int | None = None) -> DataFrame:
     """One row per person and date present in any daily table, from ``start`` on.
 
     The vendor ``tss`` and the ``sleep_id`` are dropped, journal answers are
@@ -92,6 +103,7 @@ def integrate(tables: Mapping[str, DataFrame], start: dt.date = DATA_START, colu
     single shuffle, where a chain of full outer joins would reshuffle the
     growing result at every step.  A row of the union holds its own table's values
     as one struct, not a null for each column of the others, so it is sorted cheaply.
+    ``tasks`` tasks share the rows (see :func:`daily_tasks`).
     """
     prepared = []
     for name in SOURCES:
@@ -115,7 +127,7 @@ def integrate(tables: Mapping[str, DataFrame], start: dt.date = DATA_START, colu
     union = packed[0]
     for t in packed[1:]:
         union = union.unionByName(t, allowMissingColumns=True)
-    rows = union.repartition(*KEYS).groupBy(*KEYS).agg(*[F.first(f"_{k}", ignorenulls=True).alias(f"_{k}") for k in range(len(packed))])
+    rows = dealt_out(union, KEYS, tasks).groupBy(*KEYS).agg(*[F.first(f"_{k}", ignorenulls=True).alias(f"_{k}") for k in range(len(packed))])
     merged = rows.select(*KEYS, *[F.coalesce(*[F.col(f"{k}.{c}") for k in ks]).alias(c) for c, ks in holders.items()])
     return round_columns(merged, INTEGRATED_ROUNDING)
 
@@ -159,11 +171,11 @@ def daily_zones(integrated: DataFrame) -> DataFrame:
 
 def integrated_daily_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF,
                          columns: Collection[str] | None = None) -> DataFrame:
-    return integrate(daily_tables(spark, root, as_of, columns), columns=columns)
+    return integrate(daily_tables(spark, root, as_of, columns), columns=columns, tasks=daily_tasks(spark, root))
 
 
 def dashboard_daily_job(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
-    return dashboard(integrated_daily_job(spark, root, as_of))
+    return dashboard(integrated_daily_job(spark, root, as_of, [DASHBOARD_ALIASES.get(c, c) for c in DASHBOARD_COLUMNS]))
 
 
 def headline_metrics(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:

@@ -9,9 +9,9 @@ from ..sources.journal import cutover_union, device_journal_days, form_answers
 from ..sources.landed import Landed
 
 
-def build_journal(answers: DataFrame, form_rows: DataFrame) -> DataFrame:
+def build_journal(answers: DataFrame, form_rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Device journal days, topped up by form answers dated after each person's last device day."""
-    return cutover_union(device_journal_days(answers), form_answers(form_rows))
+    return cutover_union(device_journal_days(answers, tasks), form_answers(form_rows))
 
 
 def device_journal_days_job(spark: SparkSession, root: str) -> DataFrame:

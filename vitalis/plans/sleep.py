@@ -35,7 +35,7 @@ def sleep_recovery_from_tables(sessions: DataFrame, recovery: DataFrame) -> Data
     recovery = recovery.select(
         "sleep_id", "recovery_score", "resting_hr", "hrv", "spo2", "skin_temp"
     )
-    joined = nightly.withColumnRenamed("id", "sleep_id").join(recovery, "sleep_id", "left")
+    joined = nightly.withColumnRenamed("id", "sleep_id").join(recovery.hint("merge"), "sleep_id", "left")  # never sent whole to every task
     return joined.select(
         K, "date", time_text("local_start").alias("sleep_time"), "sleep_id",
         "sleep_score_performance", "sleep_score_consistency", "sleep_score_efficiency",

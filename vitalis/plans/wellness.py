@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.dedup import dealt_out
 from ..operators.windows import carry_forward
 from ..rules import DATA_START, STRENGTH_TYPE
 from ..sources.activity import latest_workouts, workout_date, workout_type
@@ -46,15 +47,16 @@ def activity_totals(activity_docs: DataFrame) -> DataFrame:
     )
 
 
-def build_wellness_daily(wellness_docs: DataFrame, activity_docs: DataFrame, start: dt.date = DATA_START) -> DataFrame:
+def build_wellness_daily(wellness_docs: DataFrame, activity_docs: DataFrame, start: dt.date = DATA_START,
+                         tasks: int | None = None) -> DataFrame:
     """Latest pull per person and date from ``start``, with workout totals, carried VO2max and zero fill.
 
     A date with distance > 0 and a VO2max is an anchor; other dates take the
     latest earlier anchor's value.  Every NULL numeric column becomes 0
     afterwards; the stress qualifier stays as given.
     """
-    stats = wellness_stats(wellness_docs.filter(F.col("date") >= F.lit(start)))
-    return wellness_from_tables(stats, activity_totals(activity_docs).drop("n_workouts"))
+    stats = wellness_stats(wellness_docs.filter(F.col("date") >= F.lit(start)), tasks)
+    return wellness_from_tables(stats, activity_totals(activity_docs).drop("n_workouts"), tasks=tasks)
 
 
 def totals_from_records(records: DataFrame) -> DataFrame:
@@ -70,12 +72,14 @@ def totals_from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def wellness_from_tables(stats: DataFrame, totals: DataFrame, start: dt.date = DATA_START) -> DataFrame:
+def wellness_from_tables(stats: DataFrame, totals: DataFrame, start: dt.date = DATA_START,
+                         tasks: int | None = None) -> DataFrame:
     """Daily wellness from a stats table and a workout-totals table (see :func:`build_wellness_daily`)."""
     stats = stats.filter(F.col("date") >= F.lit(start))
-    joined = stats.join(totals, [K, "date"], "left")
+    # Both sides are sorted: judged by its small files, a side could be sent whole to every task.
+    joined = stats.join(totals.hint("merge"), [K, "date"], "left")
     anchor = (F.col("distance") > 0) & F.col("vo2max").isNotNull()
-    carried = carry_forward(joined, [K], "vo2max", anchor)
+    carried = carry_forward(dealt_out(joined, [K], tasks), [K], "vo2max", anchor)
     numeric = [c for c in WELLNESS_COLUMNS if c not in ("subject_id", "date", "stressQualifier")]
     return carried.select(
         K, "date", "stressQualifier", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in numeric]

@@ -27,9 +27,9 @@ NUTRITION_COLUMNS = [
 BURNED_KEY = "calories burned"
 
 
-def latest_diary(days: DataFrame) -> DataFrame:
+def latest_diary(days: DataFrame, tasks: int | None = None) -> DataFrame:
     """Latest landed version of each person's diary day."""
-    return latest_by(days, ["subject_id", "date"], ["landed_at"])
+    return latest_by(days, ["subject_id", "date"], ["landed_at"], tasks)
 
 
 def latest_meals(days: DataFrame) -> DataFrame:
@@ -101,7 +101,11 @@ def shape_nutrition(latest_days: DataFrame, extra=()) -> DataFrame:
     )
 
 
-def nutrition_daily(days: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
-    """Daily nutrition from the latest landing of each day, ``start <= date < as_of``."""
+def nutrition_daily(days: DataFrame, start: dt.date, as_of: dt.date, tasks: int | None = None) -> DataFrame:
+    """Daily nutrition from the latest landing of each day, ``start <= date < as_of``.
+
+    Every landing is summed up where it is read, so the latest one is found among rows of
+    a few numbers and no meals are shuffled or sorted.
+    """
     window = days.filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(as_of)))
-    return shape_nutrition(latest_diary(window))
+    return latest_diary(shape_nutrition(window, extra=["landed_at"]), tasks).drop("landed_at")

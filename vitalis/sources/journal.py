@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import journal_day, parse_iso_date, parse_local, parse_us_datetime, yes_no_text
-from ..operators.dedup import latest_by
+from ..operators.dedup import dealt_out, latest_by
 from ..rules import DEVICE_QUESTIONS, FORM_DAY_HEADER, FORM_QUESTIONS, FORM_TIMESTAMP_HEADER, JOURNAL_COLUMNS
 
 FORM_COLUMNS = ["subject_id", "date", "submitted"] + [c for _, c in FORM_QUESTIONS]
@@ -31,23 +31,25 @@ def device_answers(answers: DataFrame) -> DataFrame:
     ).filter(F.col("column").isNotNull() & F.col("answer").isNotNull() & F.col("date").isNotNull())
 
 
-def widen_answers(tracked: DataFrame) -> DataFrame:
+def widen_answers(tracked: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per person and day; repeated answers to one question concatenate in ``seq`` order.
 
-    A single aggregation gathers each column's (seq, answer) pairs, sorts them
-    and joins them; the pairs per day are few, so nothing large is collected.
+    Answers are dealt out by day first: lists built where a file is read would hold all
+    of its days at once.  A day's few answers make one list, from which each column takes its own.
     """
-    aggs = []
-    for col in JOURNAL_COLUMNS:
-        pairs = F.collect_list(F.when(F.col("column") == col, F.struct("seq", "answer")))
-        text = F.array_join(F.transform(F.array_sort(pairs), lambda p: p.getField("answer")), "")
-        aggs.append(F.nullif(text, F.lit("")).alias(col))
-    return tracked.groupBy("subject_id", "date").agg(*aggs)
+    answer = F.struct("seq", "answer", "column")
+    days = dealt_out(tracked, ["subject_id", "date"], tasks).groupBy("subject_id", "date").agg(F.array_sort(F.collect_list(answer)).alias("answers"))
 
+    def text(col: str) -> Column:
+        own = F.filter("answers", lambda a: a.getField("column") == F.lit(col))
+        return F.nullif(F.array_join(F.transform(own, lambda a: a.getField("answer")), ""), F.lit(""))
 
-def device_journal_days(answers: DataFrame) -> DataFrame:
+    return days.select("subject_id", "date", *[text(col).alias(col) for col in JOURNAL_COLUMNS])
+
+
+def device_journal_days(answers: DataFrame, tasks: int | None = None) -> DataFrame:
     """Device journal widened to eight Yes/No habit columns per person and journal day."""
-    return widen_answers(device_answers(answers)).select("subject_id", "date", *JOURNAL_COLUMNS)
+    return widen_answers(device_answers(answers), tasks)
 
 
 def form_answers(rows: DataFrame) -> DataFrame:

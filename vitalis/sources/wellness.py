@@ -30,8 +30,8 @@ RACE_FIELDS = [
 STATS_COLUMNS = ["subject_id", "date"] + STAT_FIELDS + [c for c, _ in RACE_FIELDS] + ["vo2max"]
 
 
-def shape_wellness(pulls: DataFrame) -> DataFrame:
-    """Nine stress and body-battery fields, the first race prediction and a non-zero VO2max."""
+def shape_wellness(pulls: DataFrame, extra=()) -> DataFrame:
+    """Nine stress and body-battery fields, the first race prediction and a non-zero VO2max (plus ``extra`` columns)."""
     first_race = F.try_element_at(F.col("race_predictions"), F.lit(1))
     vo2 = F.try_element_at(F.col("max_metrics"), F.lit(1)).getField("generic").getField("vo2MaxValue")
     return pulls.select(
@@ -40,9 +40,10 @@ def shape_wellness(pulls: DataFrame) -> DataFrame:
         *[F.col("stats").getField(f).alias(f) for f in STAT_FIELDS],
         *[first_race.getField(src).alias(name) for name, src in RACE_FIELDS],
         F.when(vo2 != 0, vo2).alias("vo2max"),
+        *extra,
     )
 
 
-def wellness_stats(pulls: DataFrame) -> DataFrame:
-    """Latest pull per person and date, flattened; no zero filling."""
-    return shape_wellness(latest_by(pulls, ["subject_id", "date"], ["landed_at"]))
+def wellness_stats(pulls: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Latest pull per person and date, flattened before the shuffle; no zero filling."""
+    return latest_by(shape_wellness(pulls, extra=["landed_at"]), ["subject_id", "date"], ["landed_at"], tasks).drop("landed_at")
